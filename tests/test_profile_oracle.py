@@ -1,0 +1,27 @@
+"""The profile jobs against independently written DuckDB statements."""
+
+import pytest
+
+from conftest import assert_same_rows, duck_rows, sf_dir
+from visitwise import jobs
+from visitwise.plans.profile import PROFILE_COLUMNS
+from visitwise.plans.sql import statement
+
+CASES = ["patient_profile"]
+
+
+@pytest.mark.parametrize("name", CASES)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_job_matches_sql(spark, name, scale):
+    folder = sf_dir(scale)
+    df = getattr(jobs, name)(spark, folder)
+    assert_same_rows(df, duck_rows(statement(name), folder))
+
+
+def test_profile_columns(spark):
+    df = jobs.patient_profile(spark, sf_dir("sf0.001"))
+    assert tuple(df.columns) == PROFILE_COLUMNS
+    types = dict(df.dtypes)
+    assert types["most_recent_visit"] == "timestamp_ntz"
+    assert types["total_visits"] == "bigint"
+    assert types["latitude"] == "double"
