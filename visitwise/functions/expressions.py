@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from visitwise.config import ReportConfig
 
 # A readable age: optional sign, digits, optional fraction, after trimming spaces.
-PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def col(c: str | Column) -> Column:

@@ -15,9 +15,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from visitwise.config import REPORTING_INSTANT, ReportConfig
+from visitwise.plans import activity as A
+from visitwise.plans import changes as C
+from visitwise.plans import history as H
+from visitwise.plans import incremental as I
 from visitwise.plans import profile as P
+from visitwise.plans import quality as Q
+from visitwise.plans import reports as R
 from visitwise.plans import visits as V
-from visitwise.sources.tables import Sources, load_sources, publish_table, publish_view
+from visitwise.sources import snapshots
+from visitwise.sources.tables import Sources, load_sources, new_run_dir, publish_table, publish_view, source_location
 
 Location = str | Mapping[str, str]
 
@@ -105,3 +112,282 @@ def patient_profile_mart(
 ) -> DataFrame:
     """The six-column consolidated mart, keeping the NULL-key group; stored when ``target`` is given."""
     return _store(P.patient_profile_mart(_sources(spark, sources), config(as_of)), target)
+
+
+# ---------------------------------------------------------------------------
+# Reports over the profile
+# ---------------------------------------------------------------------------
+
+
+def _profile(spark: SparkSession, sources: Location, as_of) -> tuple[DataFrame, Sources, ReportConfig]:
+    src = _sources(spark, sources)
+    cfg = config(as_of)
+    return P.patient_profile(src, cfg), src, cfg
+
+
+def churn_by_center(spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT) -> DataFrame:
+    return R.churn_by_center(_profile(spark, sources, as_of)[0])
+
+
+def churn_by_payer_class(spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT) -> DataFrame:
+    return R.churn_by_payer_class(_profile(spark, sources, as_of)[0])
+
+
+def cohort_flags_by_center(spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT) -> DataFrame:
+    return R.cohort_flags_by_center(_profile(spark, sources, as_of)[0])
+
+
+def demographic_mix(spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT) -> DataFrame:
+    return R.demographic_mix(_profile(spark, sources, as_of)[0])
+
+
+def age_gender_pyramid(spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT) -> DataFrame:
+    return R.age_gender_pyramid(_profile(spark, sources, as_of)[0])
+
+
+def county_penetration(spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT) -> DataFrame:
+    profile, src, _ = _profile(spark, sources, as_of)
+    return R.county_penetration(profile, src.population_zipcode_irs)
+
+
+def provider_attributed_panels(spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT) -> DataFrame:
+    profile, src, _ = _profile(spark, sources, as_of)
+    return R.provider_attributed_panels(profile, src.provider_panel)
+
+
+def outreach_list(spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT) -> DataFrame:
+    return R.outreach_list(_profile(spark, sources, as_of)[0])
+
+
+def specialty_mix_by_age_band(spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT) -> DataFrame:
+    profile, _, cfg = _profile(spark, sources, as_of)
+    return R.specialty_mix_by_age_band(profile, cfg)
+
+
+def lookup_fanout_report(spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT) -> DataFrame:
+    profile, src, _ = _profile(spark, sources, as_of)
+    return R.lookup_fanout_report(profile, src.dim_patient, src.patient, src.patient_language, src.population_zipcode_irs)
+
+
+def check_profile_invariants(spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT) -> DataFrame:
+    profile, _, cfg = _profile(spark, sources, as_of)
+    return R.check_profile_invariants(profile, cfg)
+
+
+# ---------------------------------------------------------------------------
+# Reports over the appointments
+# ---------------------------------------------------------------------------
+
+
+def _activity(name: str):
+    def job(spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT) -> DataFrame:
+        return getattr(A, name)(_sources(spark, sources), config(as_of))
+
+    job.__name__ = name
+    job.__doc__ = getattr(A, name).__doc__
+    return job
+
+
+monthly_specialty_visits = _activity("monthly_specialty_visits")
+scheduled_backlog = _activity("scheduled_backlog")
+first_visit_retention = _activity("first_visit_retention")
+late_load_report = _activity("late_load_report")
+past_due_bookings = _activity("past_due_bookings")
+provider_panel_coverage = _activity("provider_panel_coverage")
+next_scheduled_appointment = _activity("next_scheduled_appointment")
+patients_without_booking = _activity("patients_without_booking")
+visit_age_bands = _activity("visit_age_bands")
+visit_payer_classes = _activity("visit_payer_classes")
+months_since_last_visit = _activity("months_since_last_visit")
+trainee_visit_share = _activity("trainee_visit_share")
+top_providers_by_patients = _activity("top_providers_by_patients")
+new_patients_by_month = _activity("new_patients_by_month")
+approx_distinct_patients_by_center_month = _activity("approx_distinct_patients_by_center_month")
+specialty_patient_overlap = _activity("specialty_patient_overlap")
+payer_class_changes = _activity("payer_class_changes")
+
+
+def appointment_status_mix(spark: SparkSession, sources: Location) -> DataFrame:
+    return A.appointment_status_mix(_sources(spark, sources))
+
+
+def approx_distinct_patients_by_provider(spark: SparkSession, sources: Location) -> DataFrame:
+    return A.approx_distinct_patients_by_provider(_sources(spark, sources))
+
+
+def approx_visits_per_patient_quantiles(spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT) -> DataFrame:
+    return A.approx_visits_per_patient_quantiles(P.visit_totals(_sources(spark, sources), config(as_of)))
+
+
+# ---------------------------------------------------------------------------
+# Data-quality checks
+# ---------------------------------------------------------------------------
+
+
+def check_not_null_mrn(spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT) -> DataFrame:
+    return Q.check_not_null_mrn(_sources(spark, sources), config(as_of))
+
+
+def check_unique_lookup_keys(spark: SparkSession, sources: Location) -> DataFrame:
+    return Q.check_unique_lookup_keys(_sources(spark, sources))
+
+
+def check_accepted_status(spark: SparkSession, sources: Location) -> DataFrame:
+    return Q.check_accepted_status(_sources(spark, sources))
+
+
+def check_accepted_group(spark: SparkSession, sources: Location) -> DataFrame:
+    return Q.check_accepted_group(_sources(spark, sources))
+
+
+def check_accepted_payer(spark: SparkSession, sources: Location) -> DataFrame:
+    return Q.check_accepted_payer(_sources(spark, sources), config())
+
+
+def check_unique_csn(spark: SparkSession, sources: Location) -> DataFrame:
+    return Q.check_unique_csn(_sources(spark, sources))
+
+
+def check_malformed_age(spark: SparkSession, sources: Location) -> DataFrame:
+    return Q.check_malformed_age(_sources(spark, sources))
+
+
+def check_orphan_appointments(spark: SparkSession, sources: Location) -> DataFrame:
+    return Q.check_orphan_appointments(_sources(spark, sources), config())
+
+
+def check_unmatched_zip(spark: SparkSession, sources: Location) -> DataFrame:
+    return Q.check_unmatched_zip(_sources(spark, sources))
+
+
+def source_load_report(spark: SparkSession, sources: Location, target: str | None = None) -> DataFrame:
+    """Rows, NULL keys, repeated keys and repeated rows per source, each read with its declared schema."""
+    return _store(Q.source_load_report(_sources(spark, sources)), target)
+
+
+def appointment_quarantine(
+    spark: SparkSession, sources: Location, clean_target: str | None = None, quarantine_target: str | None = None
+) -> DataFrame:
+    """Quarantined appointment rows with their reason; with targets, also stores both tables."""
+    clean, held = Q.split_quarantine(_sources(spark, sources).appointment)
+    if clean_target:
+        publish_table(clean, clean_target)
+    return _store(held, quarantine_target)
+
+
+def check_change_feed(spark: SparkSession, sources: Location) -> DataFrame:
+    src = _sources(spark, sources)
+    return C.check_change_feed(src.appointment, src.appointment_updates)
+
+
+# ---------------------------------------------------------------------------
+# Change feed, history and refresh
+# ---------------------------------------------------------------------------
+
+
+def appointment_upsert(spark: SparkSession, sources: Location, target: str | None = None) -> DataFrame:
+    """The appointment table after merging the change feed, written as a new version of ``target``.
+
+    Without a target the version goes to a fresh folder under the shared
+    state folder.  Readers see only committed versions.
+    """
+    src = _sources(spark, sources)
+    root = target or new_run_dir(spark, "appointment")
+    path = snapshots.write_version(C.merge_changes(src.appointment, src.appointment_updates), root)
+    return spark.read.parquet(path)
+
+
+BACKFILL_FIRST = datetime(2024, 1, 1)
+BACKFILL_LAST = datetime(2026, 3, 1)
+
+
+def profile_monthly_backfill(
+    spark: SparkSession, sources: Location, first: datetime = BACKFILL_FIRST, last: datetime = BACKFILL_LAST
+) -> DataFrame:
+    return H.profile_monthly_backfill(_sources(spark, sources), config(), first, last)
+
+
+def churn_status_history(
+    spark: SparkSession,
+    sources: Location,
+    first: datetime = BACKFILL_FIRST,
+    last: datetime = BACKFILL_LAST,
+    target: str | None = None,
+) -> DataFrame:
+    """Validity-dated churn history; stored as a history table when ``target`` is given."""
+    return _store(H.churn_status_history(_sources(spark, sources), config(), first, last), target)
+
+
+def profile_snapshot_diff(
+    spark: SparkSession,
+    sources: Location,
+    as_of_a: datetime = datetime(2026, 2, 1),
+    as_of_b: datetime = REPORTING_INSTANT,
+) -> DataFrame:
+    return H.profile_snapshot_diff(_sources(spark, sources), config(as_of_a), config(as_of_b))
+
+
+REFRESH_INSTANT = datetime(2026, 5, 1)
+
+
+def incremental_profile_refresh(
+    spark: SparkSession,
+    sources: Location,
+    previous: str | None = None,
+    target: str | None = None,
+    previous_as_of=REPORTING_INSTANT,
+    as_of=REFRESH_INSTANT,
+) -> DataFrame:
+    """Refresh a stored profile after the change feed is merged and the instant moves on.
+
+    ``previous`` is the folder of the stored profile (its newest committed
+    version is used); when absent, the profile at ``previous_as_of`` is
+    built and stored first.  The merged appointment table and the refreshed
+    profile are written as new versions; the refreshed one is returned.
+    """
+    src = _sources(spark, sources)
+    run = new_run_dir(spark, "profile-refresh")
+    old_cfg, new_cfg = config(previous_as_of), config(as_of)
+    if previous is None:
+        previous = f"{run}/previous"
+        snapshots.write_version(P.patient_profile(src, old_cfg), previous)
+    stored = snapshots.read_latest(spark, previous)
+    merged_path = snapshots.write_version(C.merge_changes(src.appointment, src.appointment_updates), f"{run}/appointment")
+    merged = spark.read.parquet(merged_path)
+    changed = I.changed_patients(src.appointment, src.appointment_updates)
+    refreshed = I.refresh_profile(stored, src.with_appointment(merged), changed, old_cfg, new_cfg)
+    out = snapshots.write_version(refreshed, target or f"{run}/profile")
+    return spark.read.parquet(out)
+
+
+# ---------------------------------------------------------------------------
+# Streaming
+# ---------------------------------------------------------------------------
+
+
+def _stream_source(sources: Location, name: str) -> str:
+    return sources[name] if isinstance(sources, Mapping) else source_location(sources, name)
+
+
+def appointment_change_stream(spark: SparkSession, sources: Location, **options) -> DataFrame:
+    from visitwise.streaming import jobs as S
+
+    return S.appointment_change_stream(spark, _stream_source(sources, "appointment_updates"), **options)
+
+
+def appointment_ingest_stream(spark: SparkSession, sources: Location, **options) -> DataFrame:
+    from visitwise.streaming import jobs as S
+
+    return S.appointment_ingest_stream(spark, _stream_source(sources, "appointment"), **options)
+
+
+def daily_completed_visits_stream(spark: SparkSession, sources: Location, **options) -> DataFrame:
+    from visitwise.streaming import jobs as S
+
+    return S.daily_completed_visits_stream(spark, _stream_source(sources, "appointment"), **options)
+
+
+def patient_visit_totals_stream(spark: SparkSession, sources: Location, **options) -> DataFrame:
+    from visitwise.streaming import jobs as S
+
+    return S.patient_visit_totals_stream(spark, _stream_source(sources, "appointment"), **options)
