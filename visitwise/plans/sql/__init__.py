@@ -6,8 +6,18 @@ from importlib import resources
 
 
 def statement(name: str) -> str:
-    """The SQL text stored as ``<name>.sql`` beside this module."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    """The SQL text stored as ``<name>.sql`` beside this module.
+
+    ``{{other}}`` inside a statement is replaced by the statement ``other``,
+    so reports over the profile reuse the profile's statement.
+    """
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    while "{{" in text:
+        start = text.index("{{")
+        end = text.index("}}", start)
+        inner = statement(text[start + 2 : end]).strip().rstrip(";")
+        text = text[:start] + inner + text[end + 2 :]
+    return text
 
 
 def available() -> list[str]:

@@ -1,0 +1,5 @@
+-- Patients per age band and gender, for DuckDB over the source tables; reporting instant 2026-03-15 12:00:00.
+WITH profile AS (
+{{patient_profile}}
+)
+SELECT age_bucket, age_bucket_order, gender, CAST(count(DISTINCT mrn) AS BIGINT) AS patients FROM profile GROUP BY age_bucket, age_bucket_order, gender

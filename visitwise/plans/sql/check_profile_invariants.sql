@@ -1,0 +1,11 @@
+-- Profile rows breaking a law, for DuckDB over the source tables; reporting instant 2026-03-15 12:00:00.
+WITH profile AS (
+{{patient_profile}}
+)
+SELECT DISTINCT mrn, violation FROM (
+  SELECT mrn, 'churn_order' AS violation FROM profile WHERE "24_month_churn" = 'TRUE' AND "12_month_churn" = 'FALSE'
+  UNION ALL SELECT mrn, 'count_sum' FROM profile WHERE ps_visit_count + n_visit_count + whs_visit_count + im_visit_count + sn_visit_count + fm_visit_count + c_visit_count + gp_visit_count + e_visit_count + pm_visit_count + p_visit_count + pc_visit_count + i_visit_count + r_visit_count > total_visits
+  UNION ALL SELECT mrn, 'first_after_latest' FROM profile WHERE min_appt_date > most_recent_visit
+  UNION ALL SELECT mrn, 'outside_window' FROM profile WHERE most_recent_visit < TIMESTAMP '2023-03-01 00:00:00'
+  UNION ALL SELECT mrn, 'null_counts' FROM profile WHERE total_visits > 0 AND (ps_visit_count IS NULL OR n_visit_count IS NULL OR whs_visit_count IS NULL OR im_visit_count IS NULL OR sn_visit_count IS NULL OR fm_visit_count IS NULL OR c_visit_count IS NULL OR gp_visit_count IS NULL OR e_visit_count IS NULL OR pm_visit_count IS NULL OR p_visit_count IS NULL OR pc_visit_count IS NULL OR i_visit_count IS NULL OR r_visit_count IS NULL)
+)

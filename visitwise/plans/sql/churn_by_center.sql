@@ -1,0 +1,10 @@
+-- Churn per center of the latest visit, for DuckDB over the source tables; reporting instant 2026-03-15 12:00:00.
+WITH profile AS (
+{{patient_profile}}
+)
+SELECT most_recent_visit_center, CAST(count(*) AS BIGINT) AS patients,
+       CAST(count(*) FILTER (WHERE c12 = 'TRUE') AS BIGINT) AS churned_12,
+       CAST(count(*) FILTER (WHERE c24 = 'TRUE') AS BIGINT) AS churned_24,
+       count(*) FILTER (WHERE c12 = 'TRUE') / count(*) AS churn_rate_12
+FROM (SELECT DISTINCT mrn, most_recent_visit_center, "12_month_churn" AS c12, "24_month_churn" AS c24 FROM profile)
+GROUP BY most_recent_visit_center

@@ -1,0 +1,11 @@
+-- Cohort membership per center, for DuckDB over the source tables; reporting instant 2026-03-15 12:00:00.
+WITH profile AS (
+{{patient_profile}}
+)
+SELECT most_recent_visit_center, CAST(count(*) AS BIGINT) AS patients,
+       CAST(count(*) FILTER (WHERE u = 'TRUE') AS BIGINT) AS panel_patients,
+       CAST(count(*) FILTER (WHERE p = 'TRUE') AS BIGINT) AS pcp_patients,
+       CAST(count(*) FILTER (WHERE u = 'TRUE' AND p = 'TRUE') AS BIGINT) AS both_patients,
+       CAST(count(*) FILTER (WHERE u IS NULL) AS BIGINT) AS no_count_patients
+FROM (SELECT DISTINCT mrn, most_recent_visit_center, ucop_pcp_population AS u, pcp_population AS p FROM profile)
+GROUP BY most_recent_visit_center

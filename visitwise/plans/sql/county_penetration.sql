@@ -1,0 +1,9 @@
+-- Patients per county against ZIP population, for DuckDB over the source tables; reporting instant 2026-03-15 12:00:00.
+WITH profile AS (
+{{patient_profile}}
+)
+, c AS (SELECT county, CAST(sum(irs_estimated_population) AS BIGINT) AS zip_population FROM population_zipcode_irs GROUP BY county),
+s AS (SELECT county, count(DISTINCT mrn) AS patients FROM profile WHERE county IS NOT NULL GROUP BY county)
+SELECT c.county, c.zip_population, CAST(coalesce(s.patients, 0) AS BIGINT) AS patients,
+       CASE WHEN c.zip_population > 0 THEN 1000.0 * coalesce(s.patients, 0) / c.zip_population END AS patients_per_1000
+FROM c LEFT JOIN s ON c.county = s.county

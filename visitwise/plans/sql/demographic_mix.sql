@@ -1,0 +1,5 @@
+-- Patients per reconciled demographic combination, for DuckDB over the source tables; reporting instant 2026-03-15 12:00:00.
+WITH profile AS (
+{{patient_profile}}
+)
+SELECT gender, race, pt_language, CAST(count(DISTINCT mrn) AS BIGINT) AS patients FROM profile GROUP BY gender, race, pt_language

@@ -1,0 +1,12 @@
+-- Profile patients repeated by duplicate lookup keys, for DuckDB over the source tables; reporting instant 2026-03-15 12:00:00.
+WITH profile AS (
+{{patient_profile}}
+)
+, pats AS (SELECT DISTINCT mrn FROM profile)
+SELECT 'dim_patient' AS table_name, CAST(count(*) AS BIGINT) AS patients_affected FROM pats
+ WHERE mrn IN (SELECT patient_mrn FROM dim_patient GROUP BY patient_mrn HAVING count(*) > 1)
+UNION ALL SELECT 'patient', count(*) FROM pats WHERE mrn IN (SELECT mrn FROM patient GROUP BY mrn HAVING count(*) > 1)
+UNION ALL SELECT 'patient_language', count(*) FROM pats WHERE mrn IN (SELECT pat_mrn_id FROM patient_language GROUP BY pat_mrn_id HAVING count(*) > 1)
+UNION ALL SELECT 'population_zipcode_irs', count(*) FROM pats WHERE mrn IN (
+    SELECT patient_mrn FROM dim_patient WHERE patient_zip_code IN (SELECT zip FROM population_zipcode_irs GROUP BY zip HAVING count(*) > 1))
+UNION ALL SELECT 'profile', (SELECT count(*) FROM profile) - (SELECT count(*) FROM pats)

@@ -1,0 +1,6 @@
+-- Contact list of churned patients, for DuckDB over the source tables; reporting instant 2026-03-15 12:00:00.
+WITH profile AS (
+{{patient_profile}}
+)
+SELECT DISTINCT mrn, patient_name, pt_language, city, state, most_recent_visit, most_recent_visit_center, most_revent_visit_prov_id
+FROM profile WHERE "12_month_churn" = 'TRUE'

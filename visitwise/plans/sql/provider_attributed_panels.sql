@@ -1,0 +1,11 @@
+-- Patients attributed to each provider, for DuckDB over the source tables; reporting instant 2026-03-15 12:00:00.
+WITH profile AS (
+{{patient_profile}}
+)
+SELECT prov AS most_revent_visit_prov_id, CAST(count(*) AS BIGINT) AS attributed,
+       CAST(count(*) FILTER (WHERE np = 'TRUE') AS BIGINT) AS new_patients,
+       CAST(count(*) FILTER (WHERE c12 = 'TRUE') AS BIGINT) AS churned_12,
+       prov IN (SELECT prov_id FROM provider_panel) AS in_panel
+FROM (SELECT DISTINCT mrn, most_revent_visit_prov_id AS prov, new_patient AS np, "12_month_churn" AS c12 FROM profile
+      WHERE most_revent_visit_prov_id IS NOT NULL)
+GROUP BY prov

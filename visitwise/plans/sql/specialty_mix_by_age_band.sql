@@ -1,0 +1,9 @@
+-- Visits and patients per age band and specialty, for DuckDB over the source tables; reporting instant 2026-03-15 12:00:00.
+WITH profile AS (
+{{patient_profile}}
+)
+, base AS (SELECT DISTINCT mrn, age_bucket, age_bucket_order, ps_visit_count, n_visit_count, whs_visit_count, im_visit_count, sn_visit_count, fm_visit_count, c_visit_count, gp_visit_count, e_visit_count, pm_visit_count, p_visit_count, pc_visit_count, i_visit_count, r_visit_count FROM profile),
+long AS (SELECT mrn, age_bucket, age_bucket_order, 'ps' AS specialty, ps_visit_count AS v FROM base UNION ALL SELECT mrn, age_bucket, age_bucket_order, 'n' AS specialty, n_visit_count AS v FROM base UNION ALL SELECT mrn, age_bucket, age_bucket_order, 'whs' AS specialty, whs_visit_count AS v FROM base UNION ALL SELECT mrn, age_bucket, age_bucket_order, 'im' AS specialty, im_visit_count AS v FROM base UNION ALL SELECT mrn, age_bucket, age_bucket_order, 'sn' AS specialty, sn_visit_count AS v FROM base UNION ALL SELECT mrn, age_bucket, age_bucket_order, 'fm' AS specialty, fm_visit_count AS v FROM base UNION ALL SELECT mrn, age_bucket, age_bucket_order, 'c' AS specialty, c_visit_count AS v FROM base UNION ALL SELECT mrn, age_bucket, age_bucket_order, 'gp' AS specialty, gp_visit_count AS v FROM base UNION ALL SELECT mrn, age_bucket, age_bucket_order, 'e' AS specialty, e_visit_count AS v FROM base UNION ALL SELECT mrn, age_bucket, age_bucket_order, 'pm' AS specialty, pm_visit_count AS v FROM base UNION ALL SELECT mrn, age_bucket, age_bucket_order, 'p' AS specialty, p_visit_count AS v FROM base UNION ALL SELECT mrn, age_bucket, age_bucket_order, 'pc' AS specialty, pc_visit_count AS v FROM base UNION ALL SELECT mrn, age_bucket, age_bucket_order, 'i' AS specialty, i_visit_count AS v FROM base UNION ALL SELECT mrn, age_bucket, age_bucket_order, 'r' AS specialty, r_visit_count AS v FROM base)
+SELECT age_bucket, age_bucket_order, specialty, CAST(coalesce(sum(v), 0) AS BIGINT) AS visits,
+       CAST(count(*) FILTER (WHERE v > 0) AS BIGINT) AS patients
+FROM long GROUP BY age_bucket, age_bucket_order, specialty
