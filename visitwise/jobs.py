@@ -107,6 +107,11 @@ def patient_profile_future_only(
     return patient_profile(spark, sources, as_of, target, future_only=True)
 
 
+def patient_profile_staged(spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT) -> DataFrame:
+    """The profile composed from the staged datasets; equal to ``patient_profile``, slower to compute."""
+    return P.patient_profile_staged(_sources(spark, sources), config(as_of))
+
+
 def patient_profile_mart(
     spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT, target: str | None = None
 ) -> DataFrame:

@@ -1,0 +1,2 @@
+-- The profile composed from its staged parts equals the profile.
+{{patient_profile}}
