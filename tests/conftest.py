@@ -73,3 +73,24 @@ def assert_same_rows(df, expected_rows, columns=None):
     assert len(got) == len(exp), f"row count {len(got)} != {len(exp)}"
     for g, e in zip(got, exp):
         assert g == e, f"\n got {g}\n exp {e}"
+
+
+def make_sources(spark, appointment=(), patient=(), patient_language=(), dim_patient=(), zips=(), panel=(), updates=()):
+    """Sources built from rows given as dicts; missing columns are NULL."""
+    from visitwise.schemas import SOURCE_SCHEMAS
+    from visitwise.sources.tables import Sources
+
+    def frame(name, rows):
+        schema = SOURCE_SCHEMAS[name]
+        data = [tuple(r.get(f.name) for f in schema.fields) for r in rows]
+        return spark.createDataFrame(data, schema)
+
+    return Sources(
+        appointment=frame("appointment", appointment),
+        patient=frame("patient", patient),
+        patient_language=frame("patient_language", patient_language),
+        dim_patient=frame("dim_patient", dim_patient),
+        population_zipcode_irs=frame("population_zipcode_irs", zips),
+        provider_panel=frame("provider_panel", panel),
+        appointment_updates=frame("appointment_updates", updates),
+    )
