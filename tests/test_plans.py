@@ -32,6 +32,7 @@ def test_no_python_and_no_nested_loops(spark, name):
 
 
 def test_profile_scans_appointment_twice_with_pushdown(spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     df = jobs.patient_profile(spark, sf_dir("sf0.001"))
     text = df._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in text.splitlines() if "FileScan parquet" in line and "appointment.parquet" in line]
