@@ -25,7 +25,6 @@ from visitwise.operators.relational import (
 )
 from visitwise.operators.windows import first_per_key, latest_per_key, newest_first_order
 from visitwise.plans.visits import (
-    SETTLE_COLUMNS,
     completed_rows,
     is_completed,
     is_scheduled,
@@ -84,6 +83,10 @@ PROFILE_COLUMNS = (
 
 CHURN_12, CHURN_24 = "12_month_churn", "24_month_churn"
 
+# Tie-break of the latest visit: only the columns the profile takes from it, so
+# the scan reads nothing extra and rows still tied give the same output.
+LATEST_SETTLE = ("age", "fin_class_name", "center_name", "visit_prov_id", "visit_provider_name", "visit_provider_type")
+
 
 def _cfg(cfg: ReportConfig | None) -> ReportConfig:
     return (cfg or ReportConfig()).resolved()
@@ -207,7 +210,7 @@ def latest_visits(src: Sources, cfg: ReportConfig, drop_null_keys: bool = False)
         rows = rows.where(F.col("mrn").isNotNull())
     if cfg.fold_text:
         rows = rows.withColumn("mrn", E.fold("mrn", cfg))
-    latest = latest_per_key(rows, "mrn", "appt_date", "csn", settle=SETTLE_COLUMNS)
+    latest = latest_per_key(rows, "mrn", "appt_date", "csn", settle=LATEST_SETTLE)
     return latest.select("mrn", *latest_visit_columns(cfg))
 
 
