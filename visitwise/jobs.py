@@ -365,6 +365,13 @@ def incremental_profile_refresh(
     return spark.read.parquet(out)
 
 
+def churn_risk_model(spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT) -> DataFrame:
+    """Churn risk of today's patients from a model trained on the profile a year earlier."""
+    from visitwise.plans import churn_model
+
+    return churn_model.churn_risk_scores(_sources(spark, sources), config(as_of))
+
+
 # ---------------------------------------------------------------------------
 # Streaming
 # ---------------------------------------------------------------------------
