@@ -60,6 +60,6 @@ def test_size_checks(spark):
     small = spark.range(10)
     assert small_key_list(small, "id", limit=10) is not None
     assert small_key_list(small, "id", limit=9) is None
-    hinted = bounded_broadcast(small, 10)._jdf.queryExecution().analyzed().toString()
-    plain = bounded_broadcast(small, 5)._jdf.queryExecution().analyzed().toString()
+    hinted = bounded_broadcast(small, 10**6)._jdf.queryExecution().analyzed().toString()
+    plain = bounded_broadcast(small, 8)._jdf.queryExecution().analyzed().toString()
     assert "broadcast" in hinted.lower() and "broadcast" not in plain.lower()

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from visitwise.config import ReportConfig
 from visitwise.functions.expressions import fold, label_eq
 
-# Largest side, in rows, that is broadcast to every executor.
-BROADCAST_ROW_LIMIT = 200_000
+# Largest side, by the optimizer's size estimate in bytes, that is broadcast to every executor.
+BROADCAST_BYTE_LIMIT = 32 * 1024 * 1024
 # Largest key list that is shipped inside the plan as literals.
 LITERAL_KEY_LIMIT = 10_000
 
@@ -37,10 +37,15 @@ def drop_null_keys(df: DataFrame, key: str) -> DataFrame:
     return df.where(F.col(key).isNotNull())
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``limit`` rows; otherwise unchanged."""
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (from file sizes and row widths); runs no job."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when its estimated size is at most ``limit`` bytes; otherwise
+    unchanged, so Spark shuffles it (and adaptive execution may still broadcast it at runtime)."""
+    return F.broadcast(df) if estimated_bytes(df) <= limit else df
 
 
 def small_key_list(df: DataFrame, column: str, limit: int = LITERAL_KEY_LIMIT) -> list | None:

@@ -8,7 +8,7 @@ is ever large.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitwise.schemas import AFTER_IMAGE_COLUMNS, APPOINTMENT
@@ -53,20 +53,29 @@ def merge_changes(appointment: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def check_change_feed(appointment: DataFrame, updates: DataFrame) -> DataFrame:
-    """Problems of the feed against the table it changes, one row per (change_id, problem)."""
+    """Problems of the feed against the table it changes, one row per (change_id, problem).
+
+    "Earlier INSERT" and "earlier DELETE" are tested against the first INSERT
+    and first DELETE of each encounter, computed as map-side combined
+    aggregates and joined back, so an encounter with very many changes is
+    never ordered inside one task.
+    """
     changes = distinct_changes(updates)
-    earlier = Window.partitionBy("csn").orderBy("change_id").rowsBetween(Window.unboundedPreceding, -1)
     op = F.col("change_op")
-    changes = changes.withColumn(
-        "__first_insert_before", F.min(F.when(op == "INSERT", F.col("change_id"))).over(earlier)
-    ).withColumn("__delete_before", F.max(F.when(op == "DELETE", F.lit(1))).over(earlier))
+    firsts = changes.groupBy("csn").agg(
+        F.min(F.when(op == "INSERT", F.col("change_id"))).alias("__first_insert"),
+        F.min(F.when(op == "DELETE", F.col("change_id"))).alias("__first_delete"),
+    )
     known = appointment.where(F.col("csn").isNotNull()).select("csn").distinct().withColumn("__on_table", F.lit(True))
-    changes = changes.join(known, "csn", "left").withColumn("__on_table", F.coalesce("__on_table", F.lit(False)))
+    changes = changes.join(firsts, "csn", "left").join(known, "csn", "left")
+    on_table = F.coalesce(F.col("__on_table"), F.lit(False))
+    insert_before = F.coalesce(F.col("__first_insert") < F.col("change_id"), F.lit(False))
+    delete_before = F.coalesce(F.col("__first_delete") < F.col("change_id"), F.lit(False))
     targets = op.isin("UPDATE", "DELETE")
     problems = {
-        "insert_existing": (op == "INSERT") & F.col("__on_table"),
-        "unknown_target": targets & ~F.col("__on_table") & F.col("__first_insert_before").isNull(),
-        "after_delete": targets & F.col("__delete_before").isNotNull(),
+        "insert_existing": (op == "INSERT") & on_table,
+        "unknown_target": targets & ~on_table & ~insert_before,
+        "after_delete": targets & delete_before,
         "missing_image": op.isin("INSERT", "UPDATE")
         & (F.col("mrn").isNull() | F.col("appt_status").isNull() | F.col("appt_date").isNull()),
     }

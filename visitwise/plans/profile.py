@@ -21,7 +21,6 @@ from visitwise.operators.relational import (
     count_if,
     enrich_lookup,
     flag_no_match,
-    small_key_list,
 )
 from visitwise.operators.windows import first_per_key, latest_per_key, newest_first_order
 from visitwise.plans.visits import (
@@ -324,22 +323,16 @@ def patient_geography(src: Sources, cfg: ReportConfig | None = None) -> DataFram
 # ---------------------------------------------------------------------------
 
 
-def _panel_condition(src: Sources, cfg: ReportConfig) -> Column | None:
-    """Row test for a panel provider, as literals when the panel is small enough (it has 16 rows)."""
-    ids = small_key_list(src.provider_panel.select(E.fold("prov_id", cfg).alias("id")), "id")
-    if ids is None:
-        return None
-    return E.fold("visit_prov_id", cfg).isin(ids) if ids else F.lit(False)
+def _with_panel_flag(rows: DataFrame, src: Sources, cfg: ReportConfig) -> DataFrame:
+    """Add ``__in_panel`` to appointment rows: a join with the panel's distinct ids.
 
-
-def _panel_visits_by_patient(visits: DataFrame, src: Sources, cfg: ReportConfig) -> DataFrame:
-    """Counted panel visits per patient for panels too large to inline: aggregate per
-    (patient, provider) first, then join the panel on the provider."""
-    per_provider = visits.where(is_completed(cfg) & F.col("csn").isNotNull()).groupBy("mrn", "visit_prov_id").agg(
-        F.count(F.lit(1)).alias("__n")
-    )
-    flagged = _panel_flag_groups(per_provider, src.provider_panel, cfg)
-    return flagged.groupBy("mrn").agg(F.sum(F.when(F.col("__in_panel"), F.col("__n"))).alias("__panel_visits"))
+    The panel is tiny, so the join is a broadcast inside the scan's stage; a
+    panel too large to broadcast is shuffle-joined on the provider id instead.
+    """
+    ids = src.provider_panel.select(E.fold("prov_id", cfg).alias("__panel_id")).where(F.col("__panel_id").isNotNull())
+    ids = bounded_broadcast(ids.distinct().withColumn("__in_panel", F.lit(True)))
+    out = rows.join(ids, E.fold(rows["visit_prov_id"], cfg) == ids["__panel_id"], "left").drop("__panel_id")
+    return out.withColumn("__in_panel", F.coalesce(F.col("__in_panel"), F.lit(False)))
 
 
 def patient_aggregates(src: Sources, cfg: ReportConfig) -> DataFrame:
@@ -356,7 +349,7 @@ def patient_aggregates(src: Sources, cfg: ReportConfig) -> DataFrame:
     booked = is_scheduled(cfg)
     counted = done & F.col("csn").isNotNull()
     spec = F.col("dept_specialty_name")
-    panel = _panel_condition(src, cfg)
+    rows = _with_panel_flag(rows, src, cfg)
     pcp_labels = cfg.specialty_labels(cfg.primary_care_prefixes)
     aggs = [
         count_if(done).alias("__completed_rows"),
@@ -370,12 +363,8 @@ def patient_aggregates(src: Sources, cfg: ReportConfig) -> DataFrame:
         count_if(counted & E.in_list(spec, pcp_labels, cfg)).alias("__pcp_visits"),
     ]
     aggs += [count_if(counted & E.label_eq(spec, label, cfg)).alias(f"__{p}") for p, label in cfg.specialties]
-    if panel is not None:
-        aggs.append(count_if(counted & panel).alias("__panel_visits"))
-    agg = rows.groupBy("mrn").agg(*aggs).where(F.col("__completed_rows") > 0)
-    if panel is None:
-        agg = agg.join(_panel_visits_by_patient(rows, src, cfg), "mrn", "left")
-    return agg
+    aggs.append(count_if(counted & F.col("__in_panel")).alias("__panel_visits"))
+    return rows.groupBy("mrn").agg(*aggs).where(F.col("__completed_rows") > 0)
 
 
 def patient_profile(src: Sources, cfg: ReportConfig | None = None) -> DataFrame:

@@ -89,15 +89,26 @@ def check_accepted_payer(src: Sources, cfg: ReportConfig) -> DataFrame:
 
 
 def check_unique_csn(src: Sources) -> DataFrame:
-    """Encounter ids on two or more rows: rows, distinct rows and the distinct statuses among them."""
-    a = src.appointment
-    versions = a.where(F.col("csn").isNotNull()).groupBy(*a.columns).agg(F.count(F.lit(1)).alias("__n"))
-    per = versions.groupBy("csn").agg(
-        F.sum("__n").alias("row_count"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.array_sort(F.collect_set("appt_status")).alias("statuses"),
+    """Encounter ids on two or more rows: rows, distinct rows and the distinct statuses among them.
+
+    Statuses are gathered from distinct (csn, status) pairs, so the list per
+    encounter is bounded by the status vocabulary however many rows it has.
+    """
+    a = src.appointment.where(F.col("csn").isNotNull())
+    versions = a.groupBy(*a.columns).agg(F.count(F.lit(1)).alias("__n"))
+    per = versions.groupBy("csn").agg(F.sum("__n").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
+    per = per.where("row_count > 1")
+    statuses = (
+        a.where(F.col("appt_status").isNotNull())
+        .select("csn", "appt_status")
+        .distinct()
+        .groupBy("csn")
+        .agg(F.array_sort(F.collect_list("appt_status")).alias("statuses"))
+    )
+    out = per.join(statuses, "csn", "left")
+    return out.select(
+        "csn", "row_count", "distinct_rows", F.coalesce(F.col("statuses"), F.array().cast("array<string>")).alias("statuses")
     )
-    return per.where("row_count > 1")
 
 
 def check_malformed_age(src: Sources) -> DataFrame:

@@ -15,6 +15,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from visitwise.schemas import SOURCE_SCHEMAS
 
@@ -48,10 +49,41 @@ def source_location(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
+# File schemas already read, keyed by path and a fingerprint of its files, so
+# repeated runs in one session skip parquet schema inference (a Spark job).
+_FILE_SCHEMAS: dict[tuple, T.StructType] = {}
+
+
+def _fingerprint(spark: SparkSession, location: str) -> tuple:
+    """(files, bytes, newest modification) of everything under ``location``."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files, size, newest = 0, 0, 0
+    it = fs.listFiles(path, True)
+    while it.hasNext():
+        status = it.next()
+        files += 1
+        size += status.getLen()
+        newest = max(newest, status.getModificationTime())
+    return files, size, newest
+
+
+def read_parquet(spark: SparkSession, location: str) -> DataFrame:
+    """Read parquet with its own schema, inferring that schema only when the files changed."""
+    key = (location, _fingerprint(spark, location))
+    schema = _FILE_SCHEMAS.get(key)
+    if schema is None:
+        df = spark.read.parquet(location)
+        _FILE_SCHEMAS[key] = df.schema
+        return df
+    return spark.read.schema(schema).parquet(location)
+
+
 def read_source(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read one source from a parquet path, or from the catalog when ``location`` is a table name."""
     if "/" in location or location.endswith(".parquet"):
-        df = spark.read.parquet(location)
+        df = read_parquet(spark, location)
     else:
         df = spark.table(location)
     return conform(df, name)
