@@ -207,19 +207,29 @@ def new_patients_by_month(src: Sources, cfg: ReportConfig) -> DataFrame:
     )
 
 
-def approx_distinct_patients_by_center_month(src: Sources, cfg: ReportConfig, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct patients per center and month of completed visits."""
+def distinct_estimate(col: str, lg_config_k: int = 16) -> Column:
+    """Distinct non-NULL values by a DataSketches HLL sketch.
+
+    Small groups stay in the sketch's exact coupon mode; large ones switch to
+    HLL registers with a relative standard error near 0.4% at ``lg_config_k``
+    16, so every group lands well inside a 5% tolerance.  The sketch is a
+    mergeable aggregate: Spark combines it map-side like any other.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k)).cast("double")
+
+
+def approx_distinct_patients_by_center_month(src: Sources, cfg: ReportConfig, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct patients per center and month of completed visits."""
     rows = src.appointment.where(_exact(cfg.completed_status) & F.col("appt_date").isNotNull())
-    out = rows.groupBy("center_name", E.month_start("appt_date").alias("visit_month")).agg(
-        F.approx_count_distinct("mrn", rsd).cast("double").alias("patients_estimate")
+    return rows.groupBy("center_name", E.month_start("appt_date").alias("visit_month")).agg(
+        distinct_estimate("mrn", lg_config_k).alias("patients_estimate")
     )
-    return out
 
 
-def approx_distinct_patients_by_provider(src: Sources, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct patients per provider over all appointment rows."""
+def approx_distinct_patients_by_provider(src: Sources, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct patients per provider over all appointment rows."""
     rows = src.appointment.where(F.col("visit_prov_id").isNotNull())
-    return rows.groupBy("visit_prov_id").agg(F.approx_count_distinct("mrn", rsd).cast("double").alias("patients_estimate"))
+    return rows.groupBy("visit_prov_id").agg(distinct_estimate("mrn", lg_config_k).alias("patients_estimate"))
 
 
 QUANTILES = (0.5, 0.9, 0.99)
