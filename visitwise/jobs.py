@@ -290,13 +290,19 @@ def check_change_feed(spark: SparkSession, sources: Location) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def appointment_upsert(spark: SparkSession, sources: Location, target: str | None = None) -> DataFrame:
+def appointment_upsert(
+    spark: SparkSession, sources: Location, target: str | None = None, report_target: str | None = None
+) -> DataFrame:
     """The appointment table after merging the change feed, written as a new version of ``target``.
 
-    Without a target the version goes to a fresh folder under the shared
-    state folder.  Readers see only committed versions.
+    With ``report_target`` the feed is validated first and its problems are
+    stored there before the merge runs.  Without a target the version goes to
+    a fresh folder under the shared state folder.  Readers see only
+    committed versions.
     """
     src = _sources(spark, sources)
+    if report_target:
+        publish_table(C.check_change_feed(src.appointment, src.appointment_updates), report_target)
     root = target or new_run_dir(spark, "appointment")
     path = snapshots.write_version(C.merge_changes(src.appointment, src.appointment_updates), root)
     return spark.read.parquet(path)
