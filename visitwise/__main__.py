@@ -18,7 +18,7 @@ from visitwise.sources.tables import publish_table
 def job_names() -> list[str]:
     out = []
     for name, fn in vars(jobs).items():
-        if name.startswith("_") or not callable(fn) or name in ("config",):
+        if name.startswith("_") or not inspect.isfunction(fn) or name in ("config",):
             continue
         params = list(inspect.signature(fn).parameters)
         if params[:2] == ["spark", "sources"]:
