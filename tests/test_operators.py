@@ -63,3 +63,35 @@ def test_size_checks(spark):
     hinted = bounded_broadcast(small, 10**6)._jdf.queryExecution().analyzed().toString()
     plain = bounded_broadcast(small, 8)._jdf.queryExecution().analyzed().toString()
     assert "broadcast" in hinted.lower() and "broadcast" not in plain.lower()
+
+
+def test_relational_helpers(spark):
+    from visitwise.config import ReportConfig
+    from visitwise.operators import relational as R
+
+    cfg = ReportConfig()
+    df = spark.createDataFrame(
+        [("m1", 1, "Completed", dt(2024, 1, 2)), ("m1", None, "Completed", dt(2024, 1, 1)), (None, 3, "Completed", dt(2024, 1, 3)),
+         ("m2", 4, "Scheduled", dt(2024, 1, 4)), ("m2", 4, "Completed", dt(2023, 1, 4))],
+        "mrn string, csn long, appt_status string, appt_date timestamp_ntz",
+    )
+    renamed = R.project_rename(df, {"mrn": "12_key", "csn": "id"})
+    assert renamed.columns == ["12_key", "id"]
+    start = F.lit("2024-01-01 00:00:00").cast("timestamp_ntz")
+    assert R.filter_status_window(df, "Completed", start, cfg).count() == 3
+    assert R.drop_null_keys(df, "mrn").count() == 4
+    counts = {r["mrn"]: r["n"] for r in R.count_by_key(df, ["mrn"], "csn").collect()}
+    assert counts == {"m1": 1, None: 1, "m2": 2}
+    cond = {r["mrn"]: r["done"] for r in R.conditional_counts(df, ["mrn"], {"done": F.col("appt_status") == "Completed"}).collect()}
+    assert cond == {"m1": 2, None: 1, "m2": 1}
+    firsts = R.count_and_first_date(df, ["mrn", "appt_status"], "csn", "appt_date", "n", "first")
+    assert firsts.where("mrn = 'm1'").first()["first"] == dt(2024, 1, 1)
+    other = spark.createDataFrame([("m2",), (None,)], "mrn string")
+    assert sorted(r.mrn for r in R.keep_matching(df, other, "mrn").collect()) == ["m2", "m2"]
+    joined = R.join_features(other, [counts_df(spark)], "mrn")
+    assert {r["mrn"]: r["extra"] for r in joined.collect()} == {"m2": 7, None: None}
+    assert R.distinct_rows(df.unionAll(df)).count() == df.count()
+
+
+def counts_df(spark):
+    return spark.createDataFrame([("m2", 7), ("m9", 1)], "mrn string, extra long")

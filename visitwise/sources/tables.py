@@ -189,9 +189,3 @@ def shared_state_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared state folder for one run."""
     return os.path.join(shared_state_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``SparkContext.checkpoint`` at the shared state folder if it has no folder yet."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(os.path.join(shared_state_dir(spark), "rdd-checkpoints"))
