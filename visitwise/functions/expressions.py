@@ -103,34 +103,47 @@ def to_number(c: str | Column) -> Column:
     return F.when(t.rlike(PLAIN_NUMBER), t.try_cast("double"))
 
 
+def bucket_label(x: Column, bounds: Sequence[float], labels: Sequence[str], top: str, default: str) -> Column:
+    """Label of the first band whose exclusive upper bound exceeds ``x``; ``top`` at or above the
+    last bound, ``default`` when ``x`` is NULL."""
+    expr = None
+    for bound, label in zip(bounds, labels):
+        expr = F.when(x < bound, F.lit(label)) if expr is None else expr.when(x < bound, F.lit(label))
+    return expr.when(x >= bounds[-1], F.lit(top)).otherwise(F.lit(default))
+
+
+def bucket_order(x: Column, bounds: Sequence[float]) -> Column:
+    """Sort key of the same bands as text: '0' for the first band, one past the top band for NULL."""
+    labels = [str(i) for i in range(len(bounds))]
+    return bucket_label(x, bounds, labels, str(len(bounds)), str(len(bounds) + 1))
+
+
 def age_bucket(c: str | Column, cfg: ReportConfig) -> Column:
     """Age band label; unreadable and missing ages get the unknown band."""
-    x = to_number(c)
-    expr = None
-    for bound, label in cfg.age_bands:
-        expr = (F.when(x < bound, F.lit(label))) if expr is None else expr.when(x < bound, F.lit(label))
-    last = cfg.age_bands[-1][0]
-    return expr.when(x >= last, F.lit(cfg.top_age_band)).otherwise(F.lit(cfg.unknown_age_band))
+    bounds = [b for b, _ in cfg.age_bands]
+    labels = [label for _, label in cfg.age_bands]
+    return bucket_label(to_number(c), bounds, labels, cfg.top_age_band, cfg.unknown_age_band)
 
 
 def age_bucket_order(c: str | Column, cfg: ReportConfig) -> Column:
     """Sort key of the age band, as text '0' for the youngest to the unknown band last."""
-    x = to_number(c)
-    expr = None
-    for i, (bound, _label) in enumerate(cfg.age_bands):
-        expr = (F.when(x < bound, F.lit(str(i)))) if expr is None else expr.when(x < bound, F.lit(str(i)))
-    n = len(cfg.age_bands)
-    last = cfg.age_bands[-1][0]
-    return expr.when(x >= last, F.lit(str(n))).otherwise(F.lit(str(n + 1)))
+    return bucket_order(to_number(c), [b for b, _ in cfg.age_bands])
 
 
-def payer_class(c: str | Column, cfg: ReportConfig) -> Column:
-    """Fold payer names into payer classes; unlisted names and NULL get the default class."""
+def map_categories(
+    c: str | Column, groups: Sequence[tuple[str, Sequence[str]]], default: str, cfg: ReportConfig
+) -> Column:
+    """Fold listed values into their group's label; anything else, NULL included, gets ``default``."""
     expr = None
-    for label, names in cfg.payer_classes:
+    for label, names in groups:
         cond = in_list(c, names, cfg)
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr.otherwise(F.lit(cfg.payer_default))
+    return expr.otherwise(F.lit(default))
+
+
+def payer_class(c: str | Column, cfg: ReportConfig) -> Column:
+    """Fold payer names into payer classes; unlisted names and NULL get the default class."""
+    return map_categories(c, cfg.payer_classes, cfg.payer_default, cfg)
 
 
 def is_trainee(c: str | Column, cfg: ReportConfig) -> Column:
@@ -138,9 +151,14 @@ def is_trainee(c: str | Column, cfg: ReportConfig) -> Column:
     return contains_any(c, cfg.trainee_markers, cfg)
 
 
+def collapse_multi_value(first: str | Column, second: str | Column, label: str) -> Column:
+    """The first value, or ``label`` whenever a second value is recorded at all (even empty)."""
+    return F.when(col(second).isNull(), col(first)).otherwise(F.lit(label))
+
+
 def collapse_race(first: str | Column, second: str | Column, cfg: ReportConfig) -> Column:
-    """The first race, or the mixed-race label whenever a second race is recorded at all."""
-    return F.when(col(second).isNull(), col(first)).otherwise(F.lit(cfg.mixed_race_label))
+    """The first race, or the mixed-race label whenever a second race is recorded."""
+    return collapse_multi_value(first, second, cfg.mixed_race_label)
 
 
 def resolve_gender(primary: str | Column, fallback: str | Column, cfg: ReportConfig) -> Column:

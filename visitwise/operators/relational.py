@@ -88,6 +88,22 @@ def enrich_lookup(
     return out.drop(rk)
 
 
+def enrich_geography(df: DataFrame, zips: DataFrame, cfg: ReportConfig, zip_col: str = "patient_zip_code") -> DataFrame:
+    """Left join the ZIP table on ``zip_col``: county, coordinates and population; repeated ZIPs repeat rows.
+
+    The ZIP table is fixed in size, so it is broadcast once its size estimate is checked.
+    """
+    right = bounded_broadcast(
+        zips.select(fold("zip", cfg).alias("__zip"), "county", "latitude", "longitude", "irs_estimated_population")
+    )
+    return df.join(right, fold(df[zip_col], cfg) == right["__zip"], "left").drop("__zip")
+
+
+def join_first_ranked(df: DataFrame, ranked: DataFrame, key: str, rank: str = "rn") -> DataFrame:
+    """Left join only the rank-1 row of ``ranked``, so keys without a ranked row survive with NULLs."""
+    return df.join(ranked.where(F.col(rank) == 1).drop(rank), key, "left")
+
+
 def keep_matching(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose key appears in ``other`` (an ``IN`` subquery); NULL keys drop out."""
     return df.join(other.select(key), key, "left_semi")
@@ -117,6 +133,41 @@ def sum_if(cond: Column, value: Column) -> Column:
     return F.sum(F.when(cond, value))
 
 
+def new_patient_flag(include: Column, exclude: Column) -> Column:
+    """Aggregate: some row meets ``include`` and none meets ``exclude``."""
+    return (count_if(include) > 0) & (count_if(exclude) == 0)
+
+
+def pivot_counts(category: Column, weight: Column, mapping: Sequence[tuple[str, str]], cfg: ReportConfig) -> list[Column]:
+    """Aggregates: one summed ``weight`` column per (name, category value), 0 when absent.
+
+    Written as conditional sums so the pivot is part of the same hash
+    aggregate; other category values get no column.
+    """
+    return [
+        F.coalesce(F.sum(F.when(label_eq(category, value, cfg), weight)), F.lit(0)).cast("long").alias(name)
+        for name, value in mapping
+    ]
+
+
+def cohort_flag(member: Column, weight: Column) -> Column:
+    """Aggregate: 'TRUE' when ``weight`` summed over member rows exceeds 0, else 'FALSE'."""
+    total = F.coalesce(F.sum(F.when(member, weight)), F.lit(0))
+    return F.when(total > 0, F.lit("TRUE")).otherwise(F.lit("FALSE"))
+
+
+def provider_cohort_flag(provider_in_panel: Column, visit_count: Column) -> Column:
+    """Aggregate: any counted visit with a provider of the panel."""
+    return cohort_flag(provider_in_panel, visit_count)
+
+
+def specialty_cohort_flag(specialty: Column, specialties: Sequence[str], visit_count: Column, cfg: ReportConfig) -> Column:
+    """Aggregate: any counted visit in one of ``specialties``."""
+    from visitwise.functions.expressions import in_list
+
+    return cohort_flag(in_list(specialty, specialties, cfg), visit_count)
+
+
 def conditional_counts(df: DataFrame, key: Sequence[str], conditions: Mapping[str, Column]) -> DataFrame:
     """Per key, the number of rows meeting each named condition, in one pass."""
     return df.groupBy(*key).agg(*[count_if(c).alias(n) for n, c in conditions.items()])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from visitwise.config import ReportConfig
 from visitwise.functions import expressions as E
-from visitwise.operators.relational import bounded_broadcast, count_if, small_key_list
+from visitwise.operators.relational import count_if, small_key_list
 from visitwise.plans.visits import completed_rows, scheduled_rows, window_rows
 from visitwise.sources.tables import Sources
 

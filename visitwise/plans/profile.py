@@ -19,16 +19,22 @@ from visitwise.functions import expressions as E
 from visitwise.operators.relational import (
     bounded_broadcast,
     count_if,
+    enrich_geography,
     enrich_lookup,
     flag_no_match,
+    join_first_ranked,
+    new_patient_flag,
+    pivot_counts,
+    provider_cohort_flag,
+    specialty_cohort_flag,
 )
-from visitwise.operators.windows import first_per_key, latest_per_key, newest_first_order
+from visitwise.operators.windows import latest_per_key
 from visitwise.plans.visits import (
     completed_rows,
+    scheduled_visits,
     is_completed,
     is_scheduled,
     scheduled_rows,
-    status_filter,
     window_rows,
 )
 from visitwise.sources.tables import Sources
@@ -119,18 +125,19 @@ def visit_totals(src: Sources, cfg: ReportConfig | None = None) -> DataFrame:
     """
     cfg = _cfg(cfg)
     visits = completed_rows(src, cfg)
+    is_new = new_patient_flag(
+        E.label_eq("appt_group", cfg.new_group, cfg), E.label_eq("appt_group", cfg.follow_up_group, cfg)
+    )
     totals = visits.groupBy("mrn").agg(
         F.count("csn").alias("total_visits"),
-        count_if(E.label_eq("appt_group", cfg.new_group, cfg)).alias("__new"),
-        count_if(E.label_eq("appt_group", cfg.follow_up_group, cfg)).alias("__fu"),
+        F.when(is_new, 1).otherwise(0).cast("int").alias("new_patient"),
         F.max("appt_date").alias("__last"),
     )
     totals = flag_no_match(totals, scheduled_rows(src, cfg), "mrn", "__no_booking")
-    new = F.when((F.col("__new") > 0) & (F.col("__fu") == 0), 1).otherwise(0).cast("int")
     return totals.select(
         "mrn",
         "total_visits",
-        new.alias("new_patient"),
+        "new_patient",
         *churn_flags(F.col("__last"), F.col("__no_booking"), cfg),
     )
 
@@ -162,20 +169,13 @@ def specialty_counts(src: Sources, cfg: ReportConfig | None = None) -> DataFrame
     """Per patient with a counted visit: 14 specialty counts, two cohort flags, first visit date."""
     cfg = _cfg(cfg)
     groups = _panel_flag_groups(provider_specialty_visits(src, cfg), src.provider_panel, cfg)
-    spec = F.col("dept_specialty_name")
-    counts = [
-        F.coalesce(F.sum(F.when(E.label_eq(spec, label, cfg), F.col("visit_count"))), F.lit(0)).alias(
-            f"{prefix}_visit_count"
-        )
-        for prefix, label in cfg.specialties
-    ]
+    spec, weight = F.col("dept_specialty_name"), F.col("visit_count")
+    mapping = [(f"{prefix}_visit_count", label) for prefix, label in cfg.specialties]
     pcp_labels = cfg.specialty_labels(cfg.primary_care_prefixes)
-    panel = F.coalesce(F.sum(F.when(F.col("__in_panel"), F.col("visit_count"))), F.lit(0))
-    pcp = F.coalesce(F.sum(F.when(E.in_list(spec, pcp_labels, cfg), F.col("visit_count"))), F.lit(0))
     return groups.groupBy("mrn").agg(
-        *counts,
-        E.flag_text(panel > 0).alias("ucop_pcp_population"),
-        E.flag_text(pcp > 0).alias("pcp_population"),
+        *pivot_counts(spec, weight, mapping, cfg),
+        provider_cohort_flag(F.col("__in_panel"), weight).alias("ucop_pcp_population"),
+        specialty_cohort_flag(spec, pcp_labels, weight, cfg).alias("pcp_population"),
         F.min("min_appt_date").alias("min_appt_date"),
     )
 
@@ -266,14 +266,6 @@ DIM_COLUMNS = {
     "patient_state": "state",
 }
 
-ZIP_COLUMNS = {
-    "county": "county",
-    "latitude": "latitude",
-    "longitude": "longitude",
-    "irs_estimated_population": "irs_estimated_population",
-}
-
-
 def reconciled_columns(cfg: ReportConfig, race_fallback: Column) -> list[Column]:
     return [
         E.resolve_gender("__dim_sex", "__sex_name", cfg).alias("gender"),
@@ -292,16 +284,9 @@ def reconciled_demographics(src: Sources, cfg: ReportConfig | None = None) -> Da
     return df.select("mrn", *reconciled_columns(cfg, E.collapse_race("__race_1", "__race_2", cfg)))
 
 
-def _zip_lookup(src: Sources, cfg: ReportConfig) -> DataFrame:
-    zips = src.population_zipcode_irs.select(E.fold("zip", cfg).alias("__zip"), *ZIP_COLUMNS)
-    return bounded_broadcast(zips)
-
-
 def with_geography(df: DataFrame, src: Sources, cfg: ReportConfig) -> DataFrame:
     """Left join the ZIP table on the patient's ZIP code; repeated ZIPs repeat the row."""
-    zips = _zip_lookup(src, cfg)
-    out = df.join(zips, E.fold(df["patient_zip_code"], cfg) == zips["__zip"], "left")
-    return out.drop("__zip")
+    return enrich_geography(df, src.population_zipcode_irs, cfg)
 
 
 def patient_geography(src: Sources, cfg: ReportConfig | None = None) -> DataFrame:
@@ -423,12 +408,11 @@ def patient_profile_staged(src: Sources, cfg: ReportConfig | None = None) -> Dat
         F.col("gender").alias("__sex_name"),
         F.col("pt_language").alias("__pt_language"),
     )
-    sched = first_per_key(scheduled_rows(src, cfg).where(F.col("mrn").isNotNull()), "mrn", [F.col("appt_date")])
-    sched = sched.select("mrn", F.col("appt_date").alias("next_scheduled_appt"))
+    ranked = scheduled_visits(src, cfg).where(F.col("mrn").isNotNull())
     df = enrich_lookup(totals, src.dim_patient, "mrn", "patient_mrn", cfg, DIM_COLUMNS)
     df = df.join(counts, "mrn", "left")
     df = with_geography(df, src, cfg)
-    df = df.join(demo, "mrn", "left").join(sched, "mrn", "left")
+    df = join_first_ranked(df.join(demo, "mrn", "left"), ranked, "mrn")
     gender, race, language = reconciled_columns(cfg, F.col("__demo_race"))
     new = E.flag_text(F.col("new_patient") != 0)
     cols = {"new_patient": new.alias("new_patient"), "gender": gender, "race": race, "pt_language": language}
