@@ -95,3 +95,13 @@ def test_relational_helpers(spark):
 
 def counts_df(spark):
     return spark.createDataFrame([("m2", 7), ("m9", 1)], "mrn string, extra long")
+
+
+def test_ascending_key_matches_window_order(spark):
+    from visitwise.operators.windows import ascending_key, newest_first
+
+    df = spark.createDataFrame(_rows(), "k string, ts timestamp_ntz, id long")
+    key = ascending_key((newest_first("ts"), True), (-F.col("id"), True))
+    got = {r["k"]: r["best"] for r in df.groupBy("k").agg(F.min_by(F.struct("ts", "id"), key).alias("best")).collect()}
+    want = {r["k"]: (r["ts"], r["id"]) for r in latest_per_key(df, "k", "ts", "id").collect()}
+    assert {k: (v["ts"], v["id"]) for k, v in got.items()} == want

@@ -96,6 +96,29 @@ def latest_per_key(
     return first_per_key(df, key, newest_first_order(ts, tiebreak, *settle))
 
 
+def newest_first(ts: str | Column) -> Column:
+    """Negated microseconds since the epoch: ascending order is newest first (exact for wall-clock time)."""
+    from datetime import datetime
+
+    c = F.col(ts) if isinstance(ts, str) else ts
+    epoch = F.lit(datetime(1970, 1, 1).isoformat(sep=" ")).cast("timestamp_ntz")
+    return -F.timestamp_diff("MICROSECOND", epoch, c)
+
+
+def ascending_key(*parts: tuple[Column, bool]) -> Column:
+    """A struct whose ascending order sorts by each ``(value, nulls_last)`` part in turn.
+
+    A NULL flag ahead of each value places NULLs last (or first).  Pass
+    ``newest_first(ts)`` or a negated number for a descending part.  ``min_by``
+    over this key picks the first row of that order inside an ordinary aggregate.
+    """
+    fields = []
+    for i, (value, nulls_last) in enumerate(parts):
+        fields.append((value.isNull() if nulls_last else value.isNotNull()).alias(f"n{i}"))
+        fields.append(value.alias(f"v{i}"))
+    return F.struct(*fields)
+
+
 def earliest_per_key(df: DataFrame, key: str, ts: str, name: str) -> DataFrame:
     """The earliest ``ts`` of each key; only the date is needed, so an aggregate suffices."""
     return df.groupBy(key).agg(F.min(ts).alias(name))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from visitwise.config import ReportConfig
 from visitwise.functions import expressions as E
 from visitwise.operators.relational import count_if, small_key_list
-from visitwise.plans.visits import completed_rows, scheduled_rows, window_rows
+from visitwise.operators.windows import ascending_key, newest_first
+from visitwise.plans.visits import SETTLE_COLUMNS, completed_rows, scheduled_rows, window_rows
 from visitwise.sources.tables import Sources
 
 
@@ -275,15 +276,20 @@ def specialty_patient_overlap(src: Sources, cfg: ReportConfig) -> DataFrame:
 
 
 def payer_class_changes(src: Sources, cfg: ReportConfig) -> DataFrame:
-    """Patients per pair of payer class at their first and at their latest completed window visit."""
+    """Patients per pair of payer class at their first and at their latest completed window visit.
+
+    The latest visit follows the staging view's order (newest date, larger
+    encounter id, NULL ids last, then the row's values); the first visit is the
+    oldest date, smaller encounter id, NULL ids last, then the row's values.
+    Both are ``min_by`` over an ordering key, in one aggregate per patient.
+    """
     rows = completed_rows(src, cfg).where(F.col("mrn").isNotNull())
-    # Newest date, then larger csn with NULLs last: max of (date, csn), NULL csn sorting lowest.
-    latest_key = F.struct(F.col("appt_date"), F.col("csn"))
-    # Oldest date, then smaller csn with NULLs last: min of (date, csn is null, csn).
-    earliest_key = F.struct(F.col("appt_date"), F.col("csn").isNull(), F.col("csn"))
+    settle = [(F.col(c), True) for c in SETTLE_COLUMNS]
+    latest = ascending_key((newest_first("appt_date"), True), (-F.col("csn"), True), *settle)
+    earliest = ascending_key((F.col("appt_date"), True), (F.col("csn"), True), *settle)
     per = rows.groupBy("mrn").agg(
-        F.min_by("fin_class_name", earliest_key).alias("__first"),
-        F.max_by("fin_class_name", latest_key).alias("__last"),
+        F.min_by("fin_class_name", earliest).alias("__first"),
+        F.min_by("fin_class_name", latest).alias("__last"),
     )
     return per.groupBy(
         E.payer_class("__first", cfg).alias("first_class"), E.payer_class("__last", cfg).alias("last_class")
