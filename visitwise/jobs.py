@@ -318,6 +318,13 @@ def profile_monthly_backfill(
     return H.profile_monthly_backfill(_sources(spark, sources), config(), first, last)
 
 
+def churn_by_center_month(
+    spark: SparkSession, sources: Location, first: datetime = BACKFILL_FIRST, last: datetime = BACKFILL_LAST
+) -> DataFrame:
+    """Monthly churn per center of the latest visit, as the report saw it at each month start."""
+    return H.churn_by_center_month(_sources(spark, sources), config(), first, last)
+
+
 def churn_status_history(
     spark: SparkSession,
     sources: Location,

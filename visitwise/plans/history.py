@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from visitwise.config import ReportConfig, month_index
 from visitwise.functions import expressions as E
 from visitwise.operators.relational import count_if
-from visitwise.plans.profile import visit_totals
+from visitwise.operators.windows import ascending_key, newest_first
+from visitwise.plans.profile import LATEST_SETTLE, visit_totals
 from visitwise.sources.tables import Sources
 
 
@@ -38,12 +39,15 @@ def _month_index_col(c: Column) -> Column:
     return F.year(c) * 12 + F.month(c) - 1
 
 
-def patient_states_by_instant(src: Sources, cfg: ReportConfig, first: datetime, last: datetime) -> DataFrame:
+def patient_states_by_instant(
+    src: Sources, cfg: ReportConfig, first: datetime, last: datetime, with_center: bool = False
+) -> DataFrame:
     """Per (instant, patient) present in the visit totals of that instant: flags as the report then saw them.
 
     Columns: ``instant_index``, ``as_of``, ``mrn``, ``new_patient`` (0/1),
     ``12_month_churn``, ``24_month_churn`` ('TRUE'/'FALSE'), ``has_booking``,
-    ``total_visits``.  Only non-NULL patient keys are kept.
+    ``total_visits``, and with ``with_center`` the ``center_name`` of the
+    latest completed visit then visible.  Only non-NULL patient keys are kept.
     """
     instants = monthly_instants(first, last)
     n, m0 = len(instants), month_index(instants[0])
@@ -61,12 +65,20 @@ def patient_states_by_instant(src: Sources, cfg: ReportConfig, first: datetime,
     hi = _month_index_col(F.col("appt_date")) + cfg.lookback_months - m0
     lo = F.greatest(lo, F.lit(0))
     hi = F.least(hi, F.lit(n - 1))
+    extra = [*LATEST_SETTLE] if with_center else []
     visible = rows.where(lo <= hi).select(
-        "mrn", "csn", "appt_group", "appt_date", status.alias("appt_status"),
+        "mrn", "csn", "appt_group", "appt_date", status.alias("appt_status"), *extra,
         F.explode(F.sequence(lo, hi)).alias("instant_index"),
     )
     done = F.col("appt_status") == F.lit(cfg.completed_status)
+    aggs = []
+    if with_center:
+        key = ascending_key(
+            (newest_first("appt_date"), True), (-F.col("csn"), True), *[(F.col(c), True) for c in LATEST_SETTLE]
+        )
+        aggs.append(F.min_by("center_name", F.when(done, key)).alias("center_name"))
     per = visible.groupBy("instant_index", "mrn").agg(
+        *aggs,
         count_if(done).alias("__done"),
         F.count(F.when(done, F.col("csn"))).alias("total_visits"),
         count_if(done & (F.col("appt_group") == F.lit(cfg.new_group))).alias("__new"),
@@ -85,7 +97,7 @@ def patient_states_by_instant(src: Sources, cfg: ReportConfig, first: datetime,
     new = F.when((F.col("__new") > 0) & (F.col("__fu") == 0), 1).otherwise(0).cast("int")
     return per.select(
         "instant_index", as_of.alias("as_of"), "mrn", new.alias("new_patient"), *flags,
-        booked.alias("has_booking"), "total_visits",
+        booked.alias("has_booking"), "total_visits", *(["center_name"] if with_center else []),
     )
 
 
@@ -102,6 +114,20 @@ def profile_monthly_backfill(src: Sources, cfg: ReportConfig, first: datetime, l
     )
 
 
+def churn_by_center_month(src: Sources, cfg: ReportConfig, first: datetime, last: datetime) -> DataFrame:
+    """Patients, new patients and churned patients per center of the latest visit at each monthly
+    instant, over the rows the report could see then."""
+    states = patient_states_by_instant(src, cfg, first, last, with_center=True)
+    c12, c24 = (f"{m}_month_churn" for m in cfg.churn_months)
+    out = states.groupBy("as_of", "center_name").agg(
+        F.count(F.lit(1)).alias("patients"),
+        count_if(F.col("new_patient") == 1).alias("new_patients"),
+        count_if(F.col(f"`{c12}`") == F.lit("TRUE")).alias("churned_12"),
+        count_if(F.col(f"`{c24}`") == F.lit("TRUE")).alias("churned_24"),
+    )
+    return out.withColumn("churn_rate_12", F.col("churned_12") / F.col("patients"))
+
+
 def churn_status_history(src: Sources, cfg: ReportConfig, first: datetime, last: datetime) -> DataFrame:
     """Validity-dated runs of each patient's churn flags across the monthly instants.
 
