@@ -57,3 +57,24 @@ def test_snapshots_ignore_uncommitted_versions(spark, tmp_path):
     assert [r.k for r in snapshots.read_latest(spark, root).collect()] == [2]
     snapshots.write_version(spark.createDataFrame([(3,)], "k int"), root)
     assert snapshots.committed_versions(spark, root) == [1, 2, 3]
+
+
+def test_job_fails_on_missing_column(spark, tmp_path):
+    from visitwise import jobs
+
+    folder = tmp_path / "sources"
+    for name in SOURCE_SCHEMAS:
+        df = spark.read.parquet(os.path.join(sf_dir("sf0.001"), f"{name}.parquet"))
+        if name == "patient":
+            df = df.drop("race_2")
+        df.write.parquet(str(folder / f"{name}.parquet"))
+    assert jobs.visit_totals(spark, str(folder)).count() > 0
+    with pytest.raises(SchemaError):
+        jobs.patient_profile(spark, str(folder))
+
+
+def test_sources_read_only_what_is_used(spark):
+    src = load_sources(spark, sf_dir("sf0.001"))
+    assert src._frames == {}
+    src.appointment
+    assert set(src._frames) == {"appointment"}

@@ -10,8 +10,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from dataclasses import dataclass
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,28 +88,32 @@ def read_source(spark: SparkSession, location: str, name: str) -> DataFrame:
     return conform(df, name)
 
 
-@dataclass(frozen=True)
 class Sources:
-    """The source tables of one run, already conformed to their schemas."""
+    """The source tables of one run, each conformed to its declared schema.
 
-    appointment: DataFrame
-    patient: DataFrame
-    patient_language: DataFrame
-    dim_patient: DataFrame
-    population_zipcode_irs: DataFrame
-    provider_panel: DataFrame
-    appointment_updates: DataFrame | None = None
+    Built from DataFrames (``Sources(appointment=df, ...)``) or from a loader
+    called with a source name; a loaded source is read, validated and cast
+    the first time a job touches it, so a job reads only the tables it uses.
+    A source that is not bound reads as ``None``.
+    """
+
+    def __init__(self, loader: Callable[[str], DataFrame | None] | None = None, **frames: DataFrame | None):
+        unknown = set(frames) - set(SOURCE_SCHEMAS)
+        if unknown:
+            raise TypeError(f"unknown sources {sorted(unknown)}")
+        self._loader = loader
+        self._frames = dict(frames)
+
+    def __getattr__(self, name: str) -> DataFrame | None:
+        if name.startswith("_") or name not in SOURCE_SCHEMAS:
+            raise AttributeError(name)
+        if name not in self._frames:
+            self._frames[name] = self._loader(name) if self._loader else None
+        return self._frames[name]
 
     def with_appointment(self, appointment: DataFrame) -> "Sources":
-        return Sources(
-            appointment=appointment,
-            patient=self.patient,
-            patient_language=self.patient_language,
-            dim_patient=self.dim_patient,
-            population_zipcode_irs=self.population_zipcode_irs,
-            provider_panel=self.provider_panel,
-            appointment_updates=self.appointment_updates,
-        )
+        """The same sources with ``appointment`` replaced."""
+        return Sources(self._loader, **{**self._frames, "appointment": appointment})
 
 
 def load_sources(
@@ -118,34 +121,29 @@ def load_sources(
     locations: str | Mapping[str, str],
     names: tuple[str, ...] | None = None,
 ) -> Sources:
-    """Read the named sources.
+    """Bind the named sources to their locations; each is read on first use.
 
     ``locations`` is either a folder holding ``<name>.parquet`` for every
-    source, or a mapping from source name to a path or catalog table.  Sources
-    that are not requested or not bound are left out (``appointment_updates``)
-    or fail (all others) only when they are needed.
+    source, or a mapping from source name to a path or catalog table.  A
+    source with no location (or, in a folder, the optional change feed when
+    its file is absent) reads as ``None``.
     """
-    wanted = names or tuple(SOURCE_SCHEMAS)
-    frames: dict[str, DataFrame] = {}
-    for name in wanted:
+    wanted = set(names or SOURCE_SCHEMAS)
+
+    def load(name: str) -> DataFrame | None:
+        if name not in wanted:
+            return None
         if isinstance(locations, str):
             loc = source_location(locations, name)
-            if name == "appointment_updates" and not os.path.exists(loc) and "://" not in loc:
-                continue
-        else:
-            if name not in locations:
-                continue
+            if name == "appointment_updates" and "://" not in loc and not os.path.exists(loc):
+                return None
+        elif name in locations:
             loc = locations[name]
-        frames[name] = read_source(spark, loc, name)
-    return Sources(
-        appointment=frames.get("appointment"),
-        patient=frames.get("patient"),
-        patient_language=frames.get("patient_language"),
-        dim_patient=frames.get("dim_patient"),
-        population_zipcode_irs=frames.get("population_zipcode_irs"),
-        provider_panel=frames.get("provider_panel"),
-        appointment_updates=frames.get("appointment_updates"),
-    )
+        else:
+            return None
+        return read_source(spark, loc, name)
+
+    return Sources(load)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
