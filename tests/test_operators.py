@@ -105,3 +105,22 @@ def test_ascending_key_matches_window_order(spark):
     got = {r["k"]: r["best"] for r in df.groupBy("k").agg(F.min_by(F.struct("ts", "id"), key).alias("best")).collect()}
     want = {r["k"]: (r["ts"], r["id"]) for r in latest_per_key(df, "k", "ts", "id").collect()}
     assert {k: (v["ts"], v["id"]) for k, v in got.items()} == want
+
+
+def test_hot_key_numbering_is_spread_across_partitions(spark):
+    # One made-up key holding most rows, spread over 40 days.
+    rows = [("hot", dt(2024, 1, 1 + i % 28, i % 24), i) for i in range(4000)]
+    rows += [("hot", dt(2024, 2, 1 + i % 12), 10_000 + i) for i in range(1000)]
+    rows += [(f"p{i}", dt(2024, 3, 1), i) for i in range(200)]
+    df = spark.createDataFrame(rows, "k string, ts timestamp_ntz, id long")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = rank_newest_first(df, "k", "ts", "id").withColumn("pid", F.spark_partition_id())
+        hot = got.where("k = 'hot'")
+        assert hot.select("pid").distinct().count() >= 4
+        numbers = [r.rn for r in hot.select("rn").collect()]
+        assert sorted(numbers) == list(range(1, 5001))
+        newest = hot.orderBy("rn").first()
+        assert (newest.ts, newest.id) == (dt(2024, 2, 12), 10_995)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -47,3 +47,9 @@ def test_profile_scans_appointment_twice_with_pushdown(spark):
 def test_profile_top1_is_limited_before_shuffle(spark):
     text = plan(jobs.patient_profile(spark, sf_dir("sf0.001")))
     assert "WindowGroupLimit" in text
+
+
+def test_profile_aggregate_combines_map_side(spark):
+    text = plan(jobs.patient_profile(spark, sf_dir("sf0.001")))
+    assert "partial_count" in text and "HashAggregate" in text
+    assert "SortAggregate" not in text
