@@ -55,34 +55,42 @@ def stg_visit_scheduled(
 
 
 def visit_totals(spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT) -> DataFrame:
+    """Per patient of the completed window (NULL key as one group): visit total, new-patient flag, churn flags."""
     return P.visit_totals(_sources(spark, sources), config(as_of))
 
 
 def provider_specialty_visits(spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT) -> DataFrame:
+    """Per patient, provider and specialty: counted visits and first visit date, for patients with a counted visit."""
     return P.provider_specialty_visits(_sources(spark, sources), config(as_of))
 
 
 def specialty_counts(spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT) -> DataFrame:
+    """Per patient with a counted visit: 14 specialty visit counts, two cohort flags, first visit date."""
     return P.specialty_counts(_sources(spark, sources), config(as_of))
 
 
 def first_visit_dates(spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT) -> DataFrame:
+    """Per patient with a counted visit: the first completed visit date of the window."""
     return P.first_visit_dates(_sources(spark, sources), config(as_of))
 
 
 def latest_visit_demographics(spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT) -> DataFrame:
+    """Latest completed visit per patient with payer class, trainee flag, age band and source demographics."""
     return P.latest_visit_demographics(_sources(spark, sources), config(as_of))
 
 
 def demographics_slim(spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT) -> DataFrame:
+    """Latest payer name, gender and language per patient."""
     return P.demographics_slim(_sources(spark, sources), config(as_of))
 
 
 def reconciled_demographics(spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT) -> DataFrame:
+    """Gender, race and language per patient, reconciled between the patient dimension and the source tables."""
     return P.reconciled_demographics(_sources(spark, sources), config(as_of))
 
 
 def patient_geography(spark: SparkSession, sources: Location) -> DataFrame:
+    """Patient dimension rows with county, coordinates and ZIP population (exact ZIP match)."""
     return P.patient_geography(_sources(spark, sources), config())
 
 
@@ -131,50 +139,61 @@ def _profile(spark: SparkSession, sources: Location, as_of) -> tuple[DataFrame,
 
 
 def churn_by_center(spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT) -> DataFrame:
+    """Patients and 12- and 24-month churn per center of the latest visit."""
     return R.churn_by_center(_profile(spark, sources, as_of)[0])
 
 
 def churn_by_payer_class(spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT) -> DataFrame:
+    """Patients and churn per payer class of the latest visit."""
     return R.churn_by_payer_class(_profile(spark, sources, as_of)[0])
 
 
 def cohort_flags_by_center(spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT) -> DataFrame:
+    """Panel and primary-care cohort membership per center of the latest visit."""
     return R.cohort_flags_by_center(_profile(spark, sources, as_of)[0])
 
 
 def demographic_mix(spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT) -> DataFrame:
+    """Patients per reconciled (gender, race, language) combination."""
     return R.demographic_mix(_profile(spark, sources, as_of)[0])
 
 
 def age_gender_pyramid(spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT) -> DataFrame:
+    """Patients per age band and reconciled gender."""
     return R.age_gender_pyramid(_profile(spark, sources, as_of)[0])
 
 
 def county_penetration(spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT) -> DataFrame:
+    """Patients seen per county against the county's summed ZIP population."""
     profile, src, _ = _profile(spark, sources, as_of)
     return R.county_penetration(profile, src.population_zipcode_irs)
 
 
 def provider_attributed_panels(spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT) -> DataFrame:
+    """Patients attributed to each provider by latest visit, with new and churned counts and panel membership."""
     profile, src, _ = _profile(spark, sources, as_of)
     return R.provider_attributed_panels(profile, src.provider_panel)
 
 
 def outreach_list(spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT) -> DataFrame:
+    """Contact details of patients churned at 12 months, one row per distinct combination."""
     return R.outreach_list(_profile(spark, sources, as_of)[0])
 
 
 def specialty_mix_by_age_band(spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT) -> DataFrame:
+    """Visits and patients per age band and specialty column of the profile."""
     profile, _, cfg = _profile(spark, sources, as_of)
     return R.specialty_mix_by_age_band(profile, cfg)
 
 
 def lookup_fanout_report(spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT) -> DataFrame:
+    """Profile patients repeated by duplicate lookup keys, per lookup, and the surplus of profile rows."""
     profile, src, _ = _profile(spark, sources, as_of)
     return R.lookup_fanout_report(profile, src.dim_patient, src.patient, src.patient_language, src.population_zipcode_irs)
 
 
 def check_profile_invariants(spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT) -> DataFrame:
+    """Profile rows that break a law every correct profile keeps, as (mrn, violation)."""
     profile, _, cfg = _profile(spark, sources, as_of)
     return R.check_profile_invariants(profile, cfg)
 
@@ -213,14 +232,17 @@ payer_class_changes = _activity("payer_class_changes")
 
 
 def appointment_status_mix(spark: SparkSession, sources: Location) -> DataFrame:
+    """Rows per (specialty, status) and their share of the specialty's rows."""
     return A.appointment_status_mix(_sources(spark, sources))
 
 
 def approx_distinct_patients_by_provider(spark: SparkSession, sources: Location) -> DataFrame:
+    """Estimated distinct patients per provider over all appointment rows."""
     return A.approx_distinct_patients_by_provider(_sources(spark, sources))
 
 
 def approx_visits_per_patient_quantiles(spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of visits per patient in the window."""
     return A.approx_visits_per_patient_quantiles(P.visit_totals(_sources(spark, sources), config(as_of)))
 
 
@@ -230,38 +252,47 @@ def approx_visits_per_patient_quantiles(spark: SparkSession, sources: Location,
 
 
 def check_not_null_mrn(spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT) -> DataFrame:
+    """The NULL-patient group of the visit totals, if any completed window row lacks a patient key."""
     return Q.check_not_null_mrn(_sources(spark, sources), config(as_of))
 
 
 def check_unique_lookup_keys(spark: SparkSession, sources: Location) -> DataFrame:
+    """Key values repeated in any of the four lookups, with rows and distinct rows."""
     return Q.check_unique_lookup_keys(_sources(spark, sources))
 
 
 def check_accepted_status(spark: SparkSession, sources: Location) -> DataFrame:
+    """Appointment statuses outside the accepted list, with row counts."""
     return Q.check_accepted_status(_sources(spark, sources))
 
 
 def check_accepted_group(spark: SparkSession, sources: Location) -> DataFrame:
+    """Appointment groups outside the accepted list, with row counts."""
     return Q.check_accepted_group(_sources(spark, sources))
 
 
 def check_accepted_payer(spark: SparkSession, sources: Location) -> DataFrame:
+    """Payer names the payer classification would send to the default class, with row counts."""
     return Q.check_accepted_payer(_sources(spark, sources), config())
 
 
 def check_unique_csn(spark: SparkSession, sources: Location) -> DataFrame:
+    """Encounter ids on two or more rows: rows, distinct rows and distinct statuses."""
     return Q.check_unique_csn(_sources(spark, sources))
 
 
 def check_malformed_age(spark: SparkSession, sources: Location) -> DataFrame:
+    """Age texts that are not a plain decimal number, with row counts."""
     return Q.check_malformed_age(_sources(spark, sources))
 
 
 def check_orphan_appointments(spark: SparkSession, sources: Location) -> DataFrame:
+    """Appointment patient keys with no patient-dimension row."""
     return Q.check_orphan_appointments(_sources(spark, sources), config())
 
 
 def check_unmatched_zip(spark: SparkSession, sources: Location) -> DataFrame:
+    """Patient ZIP codes with no row in the ZIP table."""
     return Q.check_unmatched_zip(_sources(spark, sources))
 
 
@@ -281,6 +312,7 @@ def appointment_quarantine(
 
 
 def check_change_feed(spark: SparkSession, sources: Location) -> DataFrame:
+    """Problems of the change feed against the appointment table, to report before merging."""
     src = _sources(spark, sources)
     return C.check_change_feed(src.appointment, src.appointment_updates)
 
@@ -315,6 +347,7 @@ BACKFILL_LAST = datetime(2026, 3, 1)
 def profile_monthly_backfill(
     spark: SparkSession, sources: Location, first: datetime = BACKFILL_FIRST, last: datetime = BACKFILL_LAST
 ) -> DataFrame:
+    """Headline visit-total counts at each monthly instant, over the rows loaded by then."""
     return H.profile_monthly_backfill(_sources(spark, sources), config(), first, last)
 
 
@@ -342,6 +375,7 @@ def profile_snapshot_diff(
     as_of_a: datetime = datetime(2026, 2, 1),
     as_of_b: datetime = REPORTING_INSTANT,
 ) -> DataFrame:
+    """Patients whose presence, visit total or churn flags differ between two reporting instants."""
     return H.profile_snapshot_diff(_sources(spark, sources), config(as_of_a), config(as_of_b))
 
 
@@ -395,24 +429,28 @@ def _stream_source(sources: Location, name: str) -> str:
 
 
 def appointment_change_stream(spark: SparkSession, sources: Location, **options) -> DataFrame:
+    """Stream the change feed and keep the current state of every changed encounter."""
     from visitwise.streaming import jobs as S
 
     return S.appointment_change_stream(spark, _stream_source(sources, "appointment_updates"), **options)
 
 
 def appointment_ingest_stream(spark: SparkSession, sources: Location, **options) -> DataFrame:
+    """Stream appointment extracts into a raw table, each distinct row once."""
     from visitwise.streaming import jobs as S
 
     return S.appointment_ingest_stream(spark, _stream_source(sources, "appointment"), **options)
 
 
 def daily_completed_visits_stream(spark: SparkSession, sources: Location, **options) -> DataFrame:
+    """Stream daily completed visits and patients per center, revised as late rows arrive."""
     from visitwise.streaming import jobs as S
 
     return S.daily_completed_visits_stream(spark, _stream_source(sources, "appointment"), **options)
 
 
 def patient_visit_totals_stream(spark: SparkSession, sources: Location, **options) -> DataFrame:
+    """Stream running completed-visit totals and first and last visit per patient."""
     from visitwise.streaming import jobs as S
 
     return S.patient_visit_totals_stream(spark, _stream_source(sources, "appointment"), **options)
