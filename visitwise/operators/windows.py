@@ -2,10 +2,12 @@
 
 A plain ``row_number`` over ``partitionBy(key)`` sends every row of a key to
 one task.  One patient key can hold a large share of all appointments, so full
-numbering is done in two levels: rows are numbered inside (key, day) buckets,
-and each bucket is shifted by the number of rows of the same key in the
-buckets that sort before it.  The bucket counts are pre-aggregated map-side,
-so no task sees more than one key-day of rows.
+numbering is done in two levels: rows are numbered inside (key, minute)
+buckets, and each bucket is shifted by the number of rows of the same key in
+the buckets that sort before it.  The bucket counts are pre-aggregated
+map-side; the offsets of one key need one narrow row per minute of its
+history (bounded by the time span, not by the data), and no task numbers
+more than one key-minute of full rows.
 
 Top-1 per key uses ``row_number`` followed by ``rn = 1``; Spark plans that
 as a ``WindowGroupLimit`` on both sides of the shuffle, so a hot key sends at
@@ -19,14 +21,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bucket given to rows whose ordering date is NULL: below every real day, which
-# is where Spark sorts NULL both ascending (first) and descending (last).
-NULL_BUCKET = -(2**31)
+# Bucket given to rows whose ordering time is NULL: below every real minute,
+# which is where Spark sorts NULL both ascending (first) and descending (last).
+NULL_BUCKET = -(2**62)
 
 
-def day_bucket(ts: str | Column) -> Column:
+def minute_bucket(ts: str | Column) -> Column:
+    """Whole minutes since the epoch: non-decreasing in the timestamp, so a coarser prefix of its order."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.coalesce(F.unix_date(F.to_date(c)), F.lit(NULL_BUCKET))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.coalesce(F.timestamp_diff("MINUTE", epoch, c), F.lit(NULL_BUCKET))
 
 
 def number_within_groups(
@@ -74,12 +78,12 @@ def rank_newest_first(
     df: DataFrame, key: str, ts: str, tiebreak: str | None = None, name: str = "rn", settle: tuple[str, ...] = ()
 ) -> DataFrame:
     """Number each key's rows from the newest ``ts``; ties broken by larger ``tiebreak``, NULLs last."""
-    return number_within_groups(df, key, newest_first_order(ts, tiebreak, *settle), day_bucket(ts), True, name)
+    return number_within_groups(df, key, newest_first_order(ts, tiebreak, *settle), minute_bucket(ts), True, name)
 
 
 def rank_oldest_first(df: DataFrame, key: str, ts: str, name: str = "rn") -> DataFrame:
     """Number each key's rows from the oldest ``ts``."""
-    return number_within_groups(df, key, [F.col(ts).asc()], day_bucket(ts), False, name)
+    return number_within_groups(df, key, [F.col(ts).asc()], minute_bucket(ts), False, name)
 
 
 def first_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Column]) -> DataFrame:
