@@ -1,4 +1,4 @@
-"""The churn risk model, judged on patients held out of training."""
+"""The churn risk model, checked on patients held out of training."""
 
 from conftest import sf_dir
 from visitwise import jobs
