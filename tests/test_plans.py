@@ -17,6 +17,13 @@ BATCH_JOBS = [
     "approx_visits_per_patient_quantiles", "specialty_patient_overlap", "payer_class_changes",
     "check_unique_lookup_keys", "check_unique_csn", "check_orphan_appointments", "check_change_feed",
     "source_load_report", "profile_monthly_backfill", "churn_status_history", "profile_snapshot_diff",
+    "churn_by_center_month", "patient_profile_staged", "demographics_slim", "churn_by_payer_class",
+    "cohort_flags_by_center", "demographic_mix", "age_gender_pyramid", "outreach_list", "scheduled_backlog",
+    "appointment_status_mix", "past_due_bookings", "next_scheduled_appointment", "visit_age_bands",
+    "visit_payer_classes", "months_since_last_visit", "trainee_visit_share", "new_patients_by_month",
+    "approx_distinct_patients_by_center_month", "approx_distinct_patients_by_provider", "check_not_null_mrn",
+    "check_accepted_status", "check_accepted_group", "check_accepted_payer", "check_malformed_age",
+    "check_unmatched_zip", "appointment_quarantine",
 ]
 
 
