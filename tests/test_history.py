@@ -36,3 +36,31 @@ def test_center_month_totals_match_backfill(spark):
     joined = totals.join(backfill, "as_of")
     assert joined.count() == 27
     assert joined.where("p != patients OR c != churned_12").count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_single_pass_diff_equals_two_evaluations(spark, scale):
+    src = load_sources(spark, sf_dir(scale))
+    a, b = ReportConfig(as_of=dt(2025, 11, 20, 8, 30)).resolved(), ReportConfig(as_of=dt(2026, 3, 15, 12)).resolved()
+    got = H.profile_snapshot_diff(src, a, b)
+    ta = H.totals_as_seen_at(src, a).select(
+        "mrn", F.col("total_visits").alias("ta"), F.col("`12_month_churn`").alias("a12"), F.col("`24_month_churn`").alias("a24")
+    )
+    tb = H.totals_as_seen_at(src, b).select(
+        "mrn", F.col("total_visits").alias("tb"), F.col("`12_month_churn`").alias("b12"), F.col("`24_month_churn`").alias("b24")
+    )
+    both = ta.join(tb, "mrn", "full_outer")
+    want = {}
+    for r in both.collect():
+        if r.ta is None:
+            change = "entered"
+        elif r.tb is None:
+            change = "left"
+        elif (r.ta, r.a12, r.a24) != (r.tb, r.b12, r.b24):
+            change = "changed"
+        else:
+            continue
+        want[r.mrn] = (change, r.ta, r.tb, r.a12, r.b12, r.a24, r.b24)
+    rows = {r.mrn: (r.change, r.total_visits_a, r.total_visits_b, r.churn_12_a, r.churn_12_b, r.churn_24_a, r.churn_24_b)
+            for r in got.collect()}
+    assert rows == want

@@ -164,32 +164,70 @@ def totals_as_seen_at(src: Sources, cfg: ReportConfig) -> DataFrame:
     return visit_totals(seen, cfg).where(F.col("mrn").isNotNull())
 
 
+def _instant_aggregates(cfg: ReportConfig, tag: str) -> list[Column]:
+    """Conditional aggregates giving the visit totals as seen at ``cfg``'s instant, suffixed ``tag``."""
+    seen = F.col("loaded_at") <= E.reference_time(cfg)
+    in_window = F.col("appt_date") >= E.timestamp_literal(cfg.window_start)
+    done = seen & in_window & (F.col("appt_status") == F.lit(cfg.completed_status))
+    booked = seen & in_window & (F.col("appt_status") == F.lit(cfg.scheduled_status))
+    return [
+        count_if(done).alias(f"__done_{tag}"),
+        F.count(F.when(done, F.col("csn"))).alias(f"total_visits_{tag}"),
+        F.max(F.when(done, F.col("appt_date"))).alias(f"__last_{tag}"),
+        count_if(booked).alias(f"__booked_{tag}"),
+    ]
+
+
+def _instant_flags(cfg: ReportConfig, tag: str) -> list[Column]:
+    out = []
+    for months, cutoff in zip(cfg.churn_months, cfg.churn_cutoffs):
+        active = F.coalesce(F.col(f"__last_{tag}") >= E.timestamp_literal(cutoff), F.lit(False))
+        flag = E.flag_text(~active & (F.col(f"__booked_{tag}") == 0))
+        out.append(F.when(F.col(f"__done_{tag}") > 0, flag).alias(f"churn_{months}_{tag}"))
+    return out
+
+
 def profile_snapshot_diff(src: Sources, cfg_a: ReportConfig, cfg_b: ReportConfig) -> DataFrame:
-    """Patients whose presence, visit total or churn flags differ between two reporting instants."""
-    c12, c24 = (f"{m}_month_churn" for m in cfg_a.churn_months)
-
-    def side(cfg: ReportConfig, tag: str) -> DataFrame:
-        return totals_as_seen_at(src, cfg).select(
-            "mrn",
-            F.col("total_visits").alias(f"total_visits_{tag}"),
-            F.col(f"`{c12}`").alias(f"churn_12_{tag}"),
-            F.col(f"`{c24}`").alias(f"churn_24_{tag}"),
-            F.lit(True).alias(f"__in_{tag}"),
-        )
+    """Patients whose presence, visit total or churn flags differ between two reporting instants.
 
-    both = side(cfg_a, "a").join(side(cfg_b, "b"), "mrn", "full_outer")
-    in_a, in_b = F.col("__in_a").isNotNull(), F.col("__in_b").isNotNull()
+    Both instants are evaluated by conditional aggregates in one ``groupBy('mrn')``
+    over one scan, instead of two aggregations joined afterwards.
+    """
+    cfg_a, cfg_b = cfg_a.resolved(), cfg_b.resolved()
+    earliest = min(cfg_a.window_start, cfg_b.window_start)
+    rows = src.appointment.where(
+        F.col("mrn").isNotNull()
+        & F.col("appt_status").isin(cfg_a.completed_status, cfg_a.scheduled_status)
+        & (F.col("appt_date") >= E.timestamp_literal(earliest))
+    )
+    per = rows.groupBy("mrn").agg(*_instant_aggregates(cfg_a, "a"), *_instant_aggregates(cfg_b, "b"))
+    in_a, in_b = F.col("__done_a") > 0, F.col("__done_b") > 0
+    per = per.where(in_a | in_b).select(
+        "mrn",
+        "__done_a",
+        "__done_b",
+        F.when(in_a, F.col("total_visits_a")).alias("total_visits_a"),
+        F.when(in_b, F.col("total_visits_b")).alias("total_visits_b"),
+        *_instant_flags(cfg_a, "a"),
+        *_instant_flags(cfg_b, "b"),
+    )
+    c_a, c_b = cfg_a.churn_months
+    differs = (
+        ~F.col("total_visits_a").eqNullSafe(F.col("total_visits_b"))
+        | ~F.col(f"churn_{c_a}_a").eqNullSafe(F.col(f"churn_{c_a}_b"))
+        | ~F.col(f"churn_{c_b}_a").eqNullSafe(F.col(f"churn_{c_b}_b"))
+    )
     change = (
-        F.when(in_a & ~in_b, F.lit("left"))
-        .when(~in_a & in_b, F.lit("entered"))
-        .when(
-            ~F.col("total_visits_a").eqNullSafe(F.col("total_visits_b"))
-            | ~F.col("churn_12_a").eqNullSafe(F.col("churn_12_b"))
-            | ~F.col("churn_24_a").eqNullSafe(F.col("churn_24_b")),
-            F.lit("changed"),
-        )
+        F.when(in_a & ~in_b, F.lit("left")).when(~in_a & in_b, F.lit("entered")).when(differs, F.lit("changed"))
     )
-    out = both.withColumn("change", change).where(F.col("change").isNotNull())
+    out = per.withColumn("change", change).where(F.col("change").isNotNull())
     return out.select(
-        "mrn", "change", "total_visits_a", "total_visits_b", "churn_12_a", "churn_12_b", "churn_24_a", "churn_24_b"
+        "mrn",
+        "change",
+        "total_visits_a",
+        "total_visits_b",
+        F.col(f"churn_{c_a}_a").alias("churn_12_a"),
+        F.col(f"churn_{c_a}_b").alias("churn_12_b"),
+        F.col(f"churn_{c_b}_a").alias("churn_24_a"),
+        F.col(f"churn_{c_b}_b").alias("churn_24_b"),
     )
