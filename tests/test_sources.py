@@ -78,3 +78,11 @@ def test_sources_read_only_what_is_used(spark):
     assert src._frames == {}
     src.appointment
     assert set(src._frames) == {"appointment"}
+
+
+def test_publish_to_catalog_table(spark):
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    stored = publish_table(df, "visitwise_kv_table")
+    assert sorted(map(tuple, stored.collect())) == [(1, "a"), (2, "b")]
+    stored = publish_table(df.where("k = 2"), "visitwise_kv_table")
+    assert [tuple(r) for r in spark.table("visitwise_kv_table").collect()] == [(2, "b")]
