@@ -1,6 +1,5 @@
 import math
 import os
-from datetime import date, datetime
 from decimal import Decimal
 
 import pytest

@@ -3,7 +3,6 @@
 from datetime import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from visitwise.config import ReportConfig, months_before, window_start
 from visitwise.functions import expressions as E

@@ -1,7 +1,6 @@
 """Loading with declared schemas, and round trips of views, stored tables and versioned snapshots."""
 
 import os
-from datetime import datetime as dt
 
 import pytest
 
