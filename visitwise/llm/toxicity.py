@@ -97,7 +97,8 @@ class Lexicon:
     def score(self, texts: Iterable[str | None]) -> np.ndarray:
         """Probability that each text is toxic."""
         odds = self.intercept + self.slope * np.log1p([self.weight(t) for t in texts])
-        return 1 / (1 + np.exp(-np.clip(odds, -700, 700)))
+        with np.errstate(over="ignore"):
+            return 1 / (1 + np.exp(-odds))
 
 
 def _beginnings(text: str | None) -> set[str]:
