@@ -5,7 +5,7 @@ from datetime import datetime as dt
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from visitwise.operators.relational import bounded_broadcast, flag_no_match, small_key_list
+from visitwise.operators.relational import bounded_broadcast, flag_no_match
 from visitwise.operators.windows import latest_per_key, rank_newest_first, rank_oldest_first
 
 
@@ -58,8 +58,6 @@ def test_flag_no_match_keeps_rows(spark):
 
 def test_size_checks(spark):
     small = spark.range(10)
-    assert small_key_list(small, "id", limit=10) is not None
-    assert small_key_list(small, "id", limit=9) is None
     hinted = bounded_broadcast(small, 10**6)._jdf.queryExecution().analyzed().toString()
     plain = bounded_broadcast(small, 8)._jdf.queryExecution().analyzed().toString()
     assert "broadcast" in hinted.lower() and "broadcast" not in plain.lower()

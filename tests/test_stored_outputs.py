@@ -17,7 +17,7 @@ def test_profile_target_is_replaced(spark, tmp_path):
     first = jobs.patient_profile(spark, sf_dir("sf0.001"), target=target)
     assert first.count() == jobs.patient_profile(spark, sf_dir("sf0.001")).count()
     second = jobs.patient_profile(spark, sf_dir("sf0.001"), as_of="2025-03-15 12:00:00", target=target)
-    assert same(spark.read.parquet(target), second)
+    assert same(snapshots.read_latest(spark, target), second)
     assert same(second, jobs.patient_profile(spark, sf_dir("sf0.001"), as_of="2025-03-15 12:00:00"))
 
 
@@ -25,7 +25,7 @@ def test_quarantine_split_keeps_every_row(spark, tmp_path):
     clean, held = str(tmp_path / "clean"), str(tmp_path / "held")
     quarantined = jobs.appointment_quarantine(spark, sf_dir("odd"), clean_target=clean, quarantine_target=held)
     total = spark.read.parquet(sf_dir("odd") + "/appointment.parquet").count()
-    assert spark.read.parquet(clean).count() + quarantined.count() == total
+    assert snapshots.read_latest(spark, clean).count() + quarantined.count() == total
     assert quarantined.where(F.col("reason").isNull()).count() == 0
 
 
@@ -36,7 +36,7 @@ def test_upsert_versions_and_rerun(spark, tmp_path):
     second = jobs.appointment_upsert(spark, sf_dir("sf0.01"), target=root)
     assert snapshots.committed_versions(spark, root) == [1, 2]
     assert same(first, second)
-    assert spark.read.parquet(report).count() == jobs.check_change_feed(spark, sf_dir("sf0.01")).count()
+    assert snapshots.read_latest(spark, report).count() == jobs.check_change_feed(spark, sf_dir("sf0.01")).count()
 
 
 def test_history_and_report_tables(spark, tmp_path):
@@ -51,4 +51,4 @@ def test_history_and_report_tables(spark, tmp_path):
 def test_command_line(spark, tmp_path):
     target = str(tmp_path / "totals")
     cli(["visit_totals", "--sources", sf_dir("sf0.001"), "--target", target])
-    assert same(spark.read.parquet(target), jobs.visit_totals(spark, sf_dir("sf0.001")))
+    assert same(snapshots.read_latest(spark, target), jobs.visit_totals(spark, sf_dir("sf0.001")))

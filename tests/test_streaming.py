@@ -58,9 +58,9 @@ def test_compacted_log_equals_current_rows(spark, tmp_path):
     sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
     source = os.path.join(sf_dir("sf0.001"), "appointment.parquet")
     current = S.patient_visit_totals_stream(spark, source, sink=sink, checkpoint=ckpt)
-    path = compact(spark, sink, ["mrn"], str(tmp_path / "snapshots"))
+    path = compact(spark, sink, ["mrn"], current.schema, str(tmp_path / "snapshots"))
     stored = spark.read.parquet(path)
     assert snapshots.committed_versions(spark, str(tmp_path / "snapshots")) == [1]
     cols = ["mrn", "completed_visits", "first_visit", "last_visit"]
     assert stored.select(*cols).exceptAll(current).count() == 0 and current.exceptAll(stored.select(*cols)).count() == 0
-    assert current_rows(spark, sink, ["mrn"]).count() == current.count()
+    assert current_rows(spark, sink, ["mrn"], current.schema).count() == current.count()

@@ -8,7 +8,7 @@ defaults are the rules of the original report.
 from __future__ import annotations
 
 import calendar
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 # Reporting instant used by the batch jobs when the caller gives none: noon on
@@ -104,7 +104,6 @@ class ReportConfig:
     language_default: str = "Unknown"
     fold_text: bool = False
     future_only: bool = False
-    extra: dict = field(default_factory=dict, compare=False)
 
     def resolved(self) -> "ReportConfig":
         """Return a copy whose ``as_of`` is a fixed datetime."""

@@ -17,8 +17,6 @@ from visitwise.functions.expressions import fold, label_eq
 
 # Largest side, by the optimizer's size estimate in bytes, that is broadcast to every executor.
 BROADCAST_BYTE_LIMIT = 32 * 1024 * 1024
-# Largest key list that is shipped inside the plan as literals.
-LITERAL_KEY_LIMIT = 10_000
 
 
 def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
@@ -48,18 +46,6 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_BYTE_LIMIT) -> DataF
     return F.broadcast(df) if estimated_bytes(df) <= limit else df
 
 
-def small_key_list(df: DataFrame, column: str, limit: int = LITERAL_KEY_LIMIT) -> list | None:
-    """Distinct values of ``column`` when there are at most ``limit`` of them, else None."""
-    keys = df.select(column).where(F.col(column).isNotNull()).distinct().limit(limit + 1).collect()
-    if len(keys) > limit:
-        return None
-    return [r[0] for r in keys]
-
-
-def key_eq(left: DataFrame, lkey: str, right: DataFrame, rkey: str, cfg: ReportConfig) -> Column:
-    return fold(left[lkey], cfg) == fold(right[rkey], cfg)
-
-
 def enrich_lookup(
     df: DataFrame,
     lookup: DataFrame,
@@ -129,10 +115,6 @@ def count_if(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
-def sum_if(cond: Column, value: Column) -> Column:
-    return F.sum(F.when(cond, value))
-
-
 def new_patient_flag(include: Column, exclude: Column) -> Column:
     """Aggregate: some row meets ``include`` and none meets ``exclude``."""
     return (count_if(include) > 0) & (count_if(exclude) == 0)

@@ -121,8 +121,3 @@ def ascending_key(*parts: tuple[Column, bool]) -> Column:
         fields.append((value.isNull() if nulls_last else value.isNotNull()).alias(f"n{i}"))
         fields.append(value.alias(f"v{i}"))
     return F.struct(*fields)
-
-
-def earliest_per_key(df: DataFrame, key: str, ts: str, name: str) -> DataFrame:
-    """The earliest ``ts`` of each key; only the date is needed, so an aggregate suffices."""
-    return df.groupBy(key).agg(F.min(ts).alias(name))

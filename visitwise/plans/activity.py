@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from visitwise.config import ReportConfig
 from visitwise.functions import expressions as E
-from visitwise.operators.relational import count_if, small_key_list
+from visitwise.operators.relational import count_if
 from visitwise.operators.windows import ascending_key, newest_first
 from visitwise.plans.visits import SETTLE_COLUMNS, completed_rows, scheduled_rows, window_rows
 from visitwise.sources.tables import Sources
@@ -75,7 +75,7 @@ LAG_BUCKETS = (("<0", None, 0), ("0", 0, 1), ("1-6", 1, 7), ("7-29", 7, 30), ("3
 def late_load_report(src: Sources, cfg: ReportConfig) -> DataFrame:
     """How many days completed visits take to reach the extract, bucketed, with shares."""
     rows = src.appointment.where(_exact(cfg.completed_status) & F.col("appt_date").isNotNull())
-    lag = F.floor(F.timestamp_diff("SECOND", F.col("appt_date"), F.col("loaded_at")) / F.lit(86400))
+    lag = F.floor(F.timestamp_diff("MICROSECOND", F.col("appt_date"), F.col("loaded_at")) / F.lit(86_400_000_000))
     bucket = None
     for label, lo, hi in LAG_BUCKETS:
         cond = F.lit(True)
@@ -101,12 +101,8 @@ def past_due_bookings(src: Sources, cfg: ReportConfig) -> DataFrame:
 def provider_panel_coverage(src: Sources, cfg: ReportConfig) -> DataFrame:
     """Completed window visits and patients for every panel provider, zero for those never seen."""
     panel = src.provider_panel.select("prov_id", "panel_name")
-    ids = small_key_list(panel, "prov_id")
-    rows = completed_rows(src, cfg)
-    if ids is not None:
-        rows = rows.where(F.col("visit_prov_id").isin(ids) if ids else F.lit(False))
-    else:
-        rows = rows.join(panel.select(F.col("prov_id").alias("visit_prov_id")).distinct(), "visit_prov_id", "left_semi")
+    members = panel.select(F.col("prov_id").alias("visit_prov_id")).distinct()
+    rows = completed_rows(src, cfg).join(members, "visit_prov_id", "left_semi")
     per_provider = rows.groupBy("visit_prov_id").agg(
         F.count(F.lit(1)).alias("completed_rows"), F.count("csn").alias("visits"), _distinct_patients()
     )

@@ -42,14 +42,15 @@ def merge_changes(appointment: DataFrame, updates: DataFrame) -> DataFrame:
     """The current appointment table after applying the feed.
 
     Rows whose encounter is not in the feed (or has no ``csn``) pass through
-    unchanged, repeats included.  Every row of an encounter in the feed is
+    unchanged, repeats included; those without a ``csn`` stay out of the join.  Every row of an encounter in the feed is
     replaced by its latest change's after-image, or removed by a DELETE.
     Applying the same feed to the result again changes nothing.
     """
     latest = latest_changes(updates)
     touched = latest.select("csn")
-    kept = appointment.join(touched, "csn", "left_anti").select(*APPOINTMENT_COLUMNS)
-    return kept.unionByName(after_images(latest))
+    keyed, unkeyed = appointment.where("csn is not null"), appointment.where("csn is null")
+    kept = keyed.join(touched, "csn", "left_anti").select(*APPOINTMENT_COLUMNS)
+    return kept.unionByName(unkeyed.select(*APPOINTMENT_COLUMNS)).unionByName(after_images(latest))
 
 
 def check_change_feed(appointment: DataFrame, updates: DataFrame) -> DataFrame:

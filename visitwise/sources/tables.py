@@ -14,9 +14,9 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from visitwise.schemas import SOURCE_SCHEMAS
+from visitwise.sources.snapshots import write_version
 
 
 class SchemaError(ValueError):
@@ -48,41 +48,10 @@ def source_location(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
-# File schemas already read, keyed by path and a fingerprint of its files, so
-# repeated runs in one session skip parquet schema inference (a Spark job).
-_FILE_SCHEMAS: dict[tuple, T.StructType] = {}
-
-
-def _fingerprint(spark: SparkSession, location: str) -> tuple:
-    """(files, bytes, newest modification) of everything under ``location``."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files, size, newest = 0, 0, 0
-    it = fs.listFiles(path, True)
-    while it.hasNext():
-        status = it.next()
-        files += 1
-        size += status.getLen()
-        newest = max(newest, status.getModificationTime())
-    return files, size, newest
-
-
-def read_parquet(spark: SparkSession, location: str) -> DataFrame:
-    """Read parquet with its own schema, inferring that schema only when the files changed."""
-    key = (location, _fingerprint(spark, location))
-    schema = _FILE_SCHEMAS.get(key)
-    if schema is None:
-        df = spark.read.parquet(location)
-        _FILE_SCHEMAS[key] = df.schema
-        return df
-    return spark.read.schema(schema).parquet(location)
-
-
 def read_source(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read one source from a parquet path, or from the catalog when ``location`` is a table name."""
     if "/" in location or location.endswith(".parquet"):
-        df = read_parquet(spark, location)
+        df = spark.read.parquet(location)
     else:
         df = spark.table(location)
     return conform(df, name)
@@ -125,8 +94,8 @@ def load_sources(
 
     ``locations`` is either a folder holding ``<name>.parquet`` for every
     source, or a mapping from source name to a path or catalog table.  A
-    source with no location (or, in a folder, the optional change feed when
-    its file is absent) reads as ``None``.
+    source that a mapping leaves out reads as ``None``; one missing from a
+    folder fails the job that uses it.
     """
     wanted = set(names or SOURCE_SCHEMAS)
 
@@ -135,8 +104,6 @@ def load_sources(
             return None
         if isinstance(locations, str):
             loc = source_location(locations, name)
-            if name == "appointment_updates" and "://" not in loc and not os.path.exists(loc):
-                return None
         elif name in locations:
             loc = locations[name]
         else:
@@ -153,19 +120,27 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def publish_table(df: DataFrame, target: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Store ``df`` at a parquet path or as a catalog table, replacing the previous contents.
+    """Store ``df`` as the newest version of a parquet folder or of a catalog table.
 
-    Spark's commit protocol makes the new files visible together.  Returns the
-    stored table read back.
+    The rows are written beside earlier versions and only count once Spark has
+    committed them, so a replacement that fails leaves the old contents
+    readable.  A folder is read with :func:`snapshots.read_latest`; a catalog
+    table is pointed to the new version.  Returns the stored rows.
     """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    spark = df.sparkSession
     if "/" in target:
-        writer.parquet(target)
-        return df.sparkSession.read.parquet(target)
-    writer.saveAsTable(target)
-    return df.sparkSession.table(target)
+        return spark.read.parquet(write_version(df, target, partition_by=partition_by))
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    path = write_version(df, f"{warehouse}/_versions/{target}", partition_by=partition_by)
+    if not spark.catalog.tableExists(target):
+        spark.catalog.createTable(target, path=path, source="parquet")
+        return spark.table(target)
+    old, new = ({f.name: f.dataType for f in t.schema} for t in (spark.table(target), spark.read.parquet(path)))
+    if old != new:
+        raise SchemaError(f"table {target!r} has other columns; drop it before storing these")
+    spark.sql(f"ALTER TABLE {target} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(target)
+    return spark.table(target)
 
 
 def shared_state_dir(spark: SparkSession) -> str:

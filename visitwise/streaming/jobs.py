@@ -15,9 +15,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from visitwise.config import ReportConfig
-from visitwise.operators.relational import small_key_list
 from visitwise.schemas import AFTER_IMAGE_COLUMNS, APPOINTMENT, APPOINTMENT_UPDATES
 from visitwise.sources.tables import new_run_dir
 from visitwise.streaming.upsert_log import append_batch, current_rows
@@ -115,7 +115,7 @@ def appointment_change_stream(
         .start()
     )
     _run(q)
-    current = current_rows(spark, sink, ["csn"])
+    current = current_rows(spark, sink, ["csn"], flat.schema)
     return current.where(F.col("change_op") != F.lit("DELETE")).select(*CHANGE_COLUMNS)
 
 
@@ -147,7 +147,7 @@ def patient_visit_totals_stream(
         .start()
     )
     _run(q)
-    return current_rows(spark, sink, ["mrn"]).select("mrn", "completed_visits", "first_visit", "last_visit")
+    return current_rows(spark, sink, ["mrn"], totals.schema).select("mrn", "completed_visits", "first_visit", "last_visit")
 
 
 def daily_completed_visits_stream(
@@ -177,14 +177,14 @@ def daily_completed_visits_stream(
     )
     keys = ["visit_day", "center_name", "mrn"]
 
+    cells = cells.withColumn("visit_month", F.trunc("visit_day", "MM"))
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch = append_batch(
-            batch.withColumn("visit_month", F.trunc("visit_day", "MM")), detail, batch_id, partition_by=("visit_month",)
-        )
-        months = small_key_list(batch, "visit_month", limit=100_000)
-        log = current_rows(spark, detail, keys, months=months)
-        touched = batch.select("visit_day", "center_name").distinct()
-        cond = (log["visit_day"] == touched["visit_day"]) & log["center_name"].eqNullSafe(touched["center_name"])
+        batch = append_batch(batch, detail, batch_id, partition_by=("visit_month",))
+        log = current_rows(spark, detail, keys, batch.schema)
+        touched = batch.select("visit_month", "visit_day", "center_name").distinct()
+        cond = (log["visit_month"] == touched["visit_month"]) & (log["visit_day"] == touched["visit_day"])
+        cond &= log["center_name"].eqNullSafe(touched["center_name"])
         changed = log.join(touched, cond, "left_semi")
         per_day = changed.groupBy("visit_day", "center_name").agg(
             F.sum("rows").cast("long").alias("completed_rows"), F.count("mrn").alias("patients")
@@ -199,6 +199,7 @@ def daily_completed_visits_stream(
         .start()
     )
     _run(q)
-    return current_rows(spark, days, ["visit_day", "center_name"]).select(
+    result = StructType.fromDDL("visit_day date, center_name string, completed_rows bigint, patients bigint")
+    return current_rows(spark, days, ["visit_day", "center_name"], result).select(
         "visit_day", "center_name", "completed_rows", "patients"
     )

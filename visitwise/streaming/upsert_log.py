@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from visitwise.operators.windows import first_per_key
 from visitwise.sources.snapshots import write_version
@@ -32,34 +32,18 @@ def append_batch(df: DataFrame, root: str, batch_id: int, partition_by: Sequence
         .parquet(root)
     )
     spark = df.sparkSession
-    return spark.read.parquet(root).where(F.col(BATCH) == int(batch_id)).drop(BATCH)
+    return spark.read.schema(out.schema).parquet(root).where(F.col(BATCH) == int(batch_id)).drop(BATCH)
 
 
-def _exists(spark: SparkSession, root: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def current_rows(
-    spark: SparkSession,
-    root: str,
-    keys: Sequence[str],
-    months: list | None = None,
-    schema: StructType | None = None,
-) -> DataFrame:
-    """The latest row of every key in the log; ``months`` prunes ``visit_month`` partitions."""
-    if not _exists(spark, root):
-        if schema is None:
-            raise FileNotFoundError(root)
+def current_rows(spark: SparkSession, root: str, keys: Sequence[str], schema: StructType) -> DataFrame:
+    """The latest row of every key in the log; ``schema`` is that of the rows, so a log without rows reads as empty."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
         return spark.createDataFrame([], schema)
-    log = spark.read.parquet(root)
-    if months is not None:
-        log = log.where(F.col("visit_month").isin(months)) if months else log.limit(0)
-    latest = first_per_key(log, list(keys), [F.col(BATCH).desc()])
-    return latest.drop(BATCH)
+    log = spark.read.schema(StructType([*schema.fields, StructField(BATCH, LongType())])).parquet(root)
+    return first_per_key(log, list(keys), [F.col(BATCH).desc()]).drop(BATCH)
 
 
-def compact(spark: SparkSession, root: str, keys: Sequence[str], snapshot_root: str) -> str:
+def compact(spark: SparkSession, root: str, keys: Sequence[str], schema: StructType, snapshot_root: str) -> str:
     """Write the current rows of the log as a new snapshot version; returns its path."""
-    return write_version(current_rows(spark, root, keys), snapshot_root)
+    return write_version(current_rows(spark, root, keys, schema), snapshot_root)
