@@ -28,6 +28,8 @@ from visitwise.llm.words import text_bytes
 
 BITS = 64
 SEED = 42
+#: Where more fingerprints share a value, those already in its first group are not compared with each other.
+CROWDED = 16
 _VOTES_AT_ONCE = 1 << 16
 
 
@@ -116,8 +118,9 @@ def links(prints: DataFrame, max_bits: int, segments: int = 3) -> DataFrame:
     groups = connected_components(to_first).withColumnRenamed("node", "fingerprint")
     grouped = prints.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     filed = _filed(grouped, max_bits, segments)
-    main = filed.groupBy("mask", "value").agg(F.min("component").alias("main"))
-    others = filed.join(main, ["mask", "value"]).where("component <> main").drop("main")
+    crowded = filed.groupBy("mask", "value").agg(F.min("component").alias("main"), F.count("*").alias("n"))
+    crowded = crowded.where(F.col("n") > CROWDED).drop("n")
+    others = filed.join(crowded, ["mask", "value"], "left").where("main is null or component <> main").drop("main")
     a, b = others.alias("a"), filed.alias("b")
     between = a.join(
         b,
