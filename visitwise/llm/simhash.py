@@ -125,7 +125,7 @@ def links(prints: DataFrame, max_bits: int, segments: int = 3) -> DataFrame:
     between = a.join(
         b,
         (F.col("a.mask") == F.col("b.mask")) & (F.col("a.value") == F.col("b.value"))
-        & (F.col("a.component") != F.col("b.component"))
+        & (F.col("a.component") > F.col("b.component"))
         & (_distance("a.fingerprint", "b.fingerprint") <= max_bits),
     )
     return to_first.union(between.select("a.fingerprint", "b.fingerprint"))
