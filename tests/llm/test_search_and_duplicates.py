@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from visitwise.llm import words
+from visitwise.llm import line_dedup, words
 from visitwise.llm.components import connected_components
 from visitwise.llm.line_dedup import without_repeated_lines
 from visitwise.llm.phrase_index import build_index, contamination, find_passages
@@ -77,3 +77,16 @@ def test_repeated_lines_stay_once(documents, prose):
     assert rows[0] == (texts[0], 0) and rows[1] == (f"{prose(3, 20)}\nOk", 1) and rows[2] == ("", 2)
     assert rows[3] == (None, 0) and rows[4] == ("", 0)
     assert without_repeated_lines(documents([])).count() == 0
+
+
+def test_large_groups_of_variants_connect_as_by_all_pairs(documents, prose, monkeypatch):
+    texts = []
+    for seed in (5, 6):
+        base = prose(seed, 80).split()
+        texts += [" ".join(base[:n] + ["changed"] + base[n + 1:]) for n in range(60)]
+    left = {}
+    for crowded in (2, 1000):
+        monkeypatch.setattr(line_dedup, "CROWDED", crowded)
+        left[crowded] = {r["doc_id"] for r in without_repeated_lines(documents(texts)).where("n_removed = 0").collect()}
+    assert left[2] == left[1000]
+    assert {0, 60} <= left[2] and len(left[2]) < 60
