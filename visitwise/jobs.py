@@ -9,8 +9,11 @@ the stored table is returned.
 
 from __future__ import annotations
 
+import os
+import secrets
 from collections.abc import Mapping
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +26,7 @@ from visitwise.plans import profile as P
 from visitwise.plans import quality as Q
 from visitwise.plans import reports as R
 from visitwise.plans import visits as V
+from visitwise.plans.sharing import deidentified_profile as deidentified
 from visitwise.sources import snapshots
 from visitwise.sources.tables import Sources, load_sources, new_run_dir, publish_table, publish_view, source_location
 
@@ -127,6 +131,27 @@ def patient_profile_mart(
     return _store(P.patient_profile_mart(_sources(spark, sources), config(as_of)), target)
 
 
+def modelling_layer_build(spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT, target: str | None = None) -> DataFrame:
+    """Build the modelling layer in one run and report rows and key problems per model.
+
+    The staging models are published as views and the mart is stored at
+    ``target``, or in a fresh folder under the shared state folder; the other
+    models are only computed.
+    """
+    src = _sources(spark, sources)
+    mart = publish_table(P.patient_profile_mart(src, config(as_of)), target or new_run_dir(spark, "patient_profile_mart"))
+    models = [
+        ("stg_visits", "view", stg_visits(spark, src, as_of)),
+        ("stg_visit_scheduled", "view", stg_visit_scheduled(spark, src, as_of)),
+        ("visit_totals", "ephemeral", visit_totals(spark, src, as_of)),
+        ("provider_specialty_visits", "ephemeral", provider_specialty_visits(spark, src, as_of)),
+        ("first_visit_dates", "ephemeral", first_visit_dates(spark, src, as_of)),
+        ("demographics_slim", "ephemeral", demographics_slim(spark, src, as_of)),
+        ("patient_profile_mart", "table", mart),
+    ]
+    return reduce(DataFrame.unionByName, [Q.model_key_report(model, name, kind) for name, kind, model in models])
+
+
 # ---------------------------------------------------------------------------
 # Reports over the profile
 # ---------------------------------------------------------------------------
@@ -180,6 +205,22 @@ def outreach_list(spark: SparkSession, sources: Location, as_of=REPORTING_INSTAN
     return R.outreach_list(_profile(spark, sources, as_of)[0])
 
 
+def deidentified_profile(
+    spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT, target: str | None = None, secret: str | None = None
+) -> DataFrame:
+    """The profile without identifying details, stored at ``target`` or in a fresh folder under the shared state folder.
+
+    Patients keep their pseudonyms as long as the secret stays the same.  It is
+    ``secret`` or the environment variable ``PATIENT_KEY_SECRET``; without
+    either a random one serves this run only.
+    """
+    profile, src, cfg = _profile(spark, sources, as_of)
+    secret = secret or os.environ.get("PATIENT_KEY_SECRET") or secrets.token_hex(32)
+    hidden = spark.createDataFrame([(secret,)], "secret string")
+    shared = deidentified(profile, src.population_zipcode_irs, hidden, cfg)
+    return publish_table(shared, target or new_run_dir(spark, "deidentified-profile"))
+
+
 def specialty_mix_by_age_band(spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT) -> DataFrame:
     """Visits and patients per age band and specialty column of the profile."""
     profile, _, cfg = _profile(spark, sources, as_of)
@@ -229,6 +270,7 @@ new_patients_by_month = _activity("new_patients_by_month")
 approx_distinct_patients_by_center_month = _activity("approx_distinct_patients_by_center_month")
 specialty_patient_overlap = _activity("specialty_patient_overlap")
 payer_class_changes = _activity("payer_class_changes")
+lost_to_follow_up = _activity("lost_to_follow_up")
 
 
 def appointment_status_mix(spark: SparkSession, sources: Location) -> DataFrame:
@@ -340,6 +382,19 @@ def appointment_upsert(
     return spark.read.parquet(path)
 
 
+def appointment_current_versions(
+    spark: SparkSession, sources: Location, target: str | None = None, superseded_target: str | None = None
+) -> DataFrame:
+    """The appointment table with repaired patient keys, without repeated rows and superseded versions.
+
+    Both the current and the superseded rows are stored, in fresh folders
+    under the shared state folder unless targets are given.
+    """
+    current, superseded = C.split_versions(_sources(spark, sources).appointment)
+    publish_table(superseded, superseded_target or new_run_dir(spark, "appointment-superseded"))
+    return publish_table(current, target or new_run_dir(spark, "appointment-current"))
+
+
 BACKFILL_FIRST = datetime(2024, 1, 1)
 BACKFILL_LAST = datetime(2026, 3, 1)
 
@@ -419,6 +474,20 @@ def churn_risk_model(spark: SparkSession, sources: Location, as_of=REPORTING_INS
     return churn_model.churn_risk_scores(_sources(spark, sources), config(as_of))
 
 
+def churn_risk_evaluation(spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT, target: str | None = None) -> DataFrame:
+    """Accuracy of the churn risk model on patients it never learnt from, beside a simple baseline.
+
+    Label and risk of each held-out patient are stored at ``target``, or in a
+    fresh folder under the shared state folder.
+    """
+    from visitwise.plans import churn_model
+
+    cfg = config(as_of)
+    patients = publish_table(churn_model.evaluation_set(_sources(spark, sources), cfg), new_run_dir(spark, "churn-patients"))
+    risks = publish_table(churn_model.held_out_risks(patients, cfg), target or new_run_dir(spark, "churn-risks"))
+    return churn_model.accuracy_report(risks, patients.where("not held_out").count())
+
+
 # ---------------------------------------------------------------------------
 # Streaming
 # ---------------------------------------------------------------------------

@@ -290,3 +290,23 @@ def payer_class_changes(src: Sources, cfg: ReportConfig) -> DataFrame:
     return per.groupBy(
         E.payer_class("__first", cfg).alias("first_class"), E.payer_class("__last", cfg).alias("last_class")
     ).agg(F.count(F.lit(1)).alias("patients"))
+
+
+MISSED_STATUSES = ("Canceled", "No Show", "Left Without Being Seen")
+
+
+def lost_to_follow_up(src: Sources, cfg: ReportConfig) -> DataFrame:
+    """Patients and specialties with a missed appointment in the window, no later visit and no upcoming booking there."""
+    now, date = E.timestamp_literal(cfg.instant), F.col("appt_date")
+    missed = F.col("appt_status").isin(*MISSED_STATUSES) & (date < now)
+    seen = F.col("appt_status") == cfg.completed_status
+    booked = (F.col("appt_status") == cfg.scheduled_status) & (date >= now)
+    rows = src.appointment.where(F.col("mrn").isNotNull() & (date >= E.timestamp_literal(cfg.window_start)) & (missed | seen | booked))
+    groups = rows.groupBy("mrn", "dept_specialty_name").agg(
+        F.max(F.when(missed, date)).alias("last_missed"),
+        count_if(missed).alias("missed_rows"),
+        F.max(F.when(seen, date)).alias("__seen"),
+        count_if(booked).alias("__booked"),
+    )
+    open_groups = groups.where("missed_rows > 0 and __booked = 0 and (__seen is null or __seen < last_missed)")
+    return open_groups.drop("__seen", "__booked")

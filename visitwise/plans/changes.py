@@ -89,3 +89,19 @@ def current_changed_encounters(updates: DataFrame) -> DataFrame:
     """Current state of every encounter in the feed whose latest change is not a DELETE."""
     latest = latest_changes(updates).where(F.col("change_op") != F.lit("DELETE"))
     return latest.select("csn", "change_id", "changed_at", *AFTER_IMAGE_COLUMNS)
+
+
+def split_versions(appointment: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(current, superseded)`` appointment rows, after restoring leading zeros that patient keys lost.
+
+    Of each encounter the rows loaded last are current, all of them if several
+    differ; rows without an encounter id are always current.  Current rows are
+    distinct, superseded ones keep their repeats.
+    """
+    short = F.col("mrn").rlike(r"\A[0-9]{1,9}\z")
+    rows = appointment.withColumn("mrn", F.when(short, F.lpad("mrn", 10, "0")).otherwise(F.col("mrn")))
+    keyed = rows.where("csn is not null")
+    latest = keyed.groupBy("csn").agg(F.max("loaded_at").alias("__latest"))
+    dated = keyed.join(latest, "csn").withColumn("__current", F.col("loaded_at").eqNullSafe(F.col("__latest")))
+    current = dated.where("__current").select(*appointment.columns).unionByName(rows.where("csn is null"))
+    return current.distinct(), dated.where("not __current").select(*appointment.columns)

@@ -104,3 +104,50 @@ def churn_risk_scores(src: Sources, cfg: ReportConfig) -> DataFrame:
         "mrn", vector_to_array("probability")[1].alias("churn_risk"), (F.col("prediction") == 1.0).alias("predicted_churn")
     )
     return scored.join(flags, "mrn", "left")
+
+
+def evaluation_set(src: Sources, cfg: ReportConfig, horizon_months: int = 12) -> DataFrame:
+    """Features a year before ``cfg``'s instant, the outcome since, and whether the patient is held out of training.
+
+    A patient churned without a completed visit from that earlier instant on
+    and without any booking in the current window.  A fifth of the patients,
+    chosen by a checksum of the key, is held out.
+    """
+    cfg = cfg.resolved()
+    then = replace(cfg, as_of=months_before(cfg.instant, horizon_months))
+    seen = src.with_appointment(src.appointment.where(F.col("loaded_at") <= E.reference_time(then)))
+    returned = (F.col("appt_status") == cfg.completed_status) & (F.col("appt_date") >= E.timestamp_literal(then.instant))
+    booked = (F.col("appt_status") == cfg.scheduled_status) & (F.col("appt_date") >= E.timestamp_literal(cfg.window_start))
+    stayed = src.appointment.where(returned | booked).select("mrn", F.lit(0.0).alias("__stayed")).distinct()
+    rows = patient_features(patient_profile(seen, then), then).join(stayed, "mrn", "left")
+    held_out = F.crc32("mrn") % 5 == 0
+    return rows.select("*", F.coalesce("__stayed", F.lit(1.0)).alias("label"), held_out.alias("held_out")).drop("__stayed")
+
+
+def held_out_risks(patients: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """Label and estimated risk of each held-out patient, from a model that learnt from the others."""
+    scored = fit_churn_model(patients.where("not held_out"), cfg).transform(patients.where("held_out"))
+    risk = vector_to_array("probability")[1]
+    return scored.select("mrn", (F.col("label") == 1).alias("churned"), risk.alias("risk"), "total_visits", (F.col("prediction") == 1).alias("predicted_churn"))
+
+
+def accuracy_report(risks: DataFrame, train_patients: int) -> DataFrame:
+    """One row with the model's accuracy on held-out patients, beside a baseline that takes few visits for high risk.
+
+    The areas under the curve are NULL unless both outcomes occur.
+    """
+    labelled = risks.select(F.col("churned").cast("double").alias("label"), "risk", (-F.col("total_visits")).alias("baseline"))
+    both = labelled.select("label").distinct().count() == 2
+
+    def area(score: str) -> F.Column:
+        evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol=score, numBins=0)
+        return F.lit(evaluator.evaluate(labelled) if both else None).cast("double")
+
+    return risks.agg(
+        F.lit(train_patients).cast("bigint").alias("train_patients"),
+        F.count("*").alias("test_patients"),
+        F.count_if("churned").alias("test_churned"),
+        area("risk").alias("auc"),
+        area("baseline").alias("baseline_auc"),
+        F.avg((F.col("churned") == F.col("predicted_churn")).cast("double")).alias("accuracy"),
+    )

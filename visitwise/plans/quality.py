@@ -195,3 +195,15 @@ def split_quarantine(appointment: DataFrame) -> tuple[DataFrame, DataFrame]:
     clean = tagged.where(F.col("reason").isNull()).drop("reason")
     held = tagged.where(F.col("reason").isNotNull())
     return clean, held
+
+
+def model_key_report(model: DataFrame, name: str, materialization: str) -> DataFrame:
+    """One row on a model: its rows, those without a patient key, and patient keys on several rows."""
+    keys = model.groupBy("mrn").agg(F.count("*").alias("n"))
+    return keys.agg(
+        F.lit(name).alias("model"),
+        F.lit(materialization).alias("materialization"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+        F.coalesce(F.sum(F.when(F.col("mrn").isNull(), F.col("n"))), F.lit(0)).alias("null_mrn_rows"),
+        count_if(F.col("mrn").isNotNull() & (F.col("n") > 1)).alias("repeated_mrns"),
+    )
