@@ -1,5 +1,6 @@
 """Duplicate and benchmark search against brute force, with empty, null, repeated and very long texts."""
 
+import random
 import re
 from itertools import combinations
 
@@ -90,3 +91,33 @@ def test_large_groups_of_variants_connect_as_by_all_pairs(documents, prose, monk
         left[crowded] = {r["doc_id"] for r in without_repeated_lines(documents(texts)).where("n_removed = 0").collect()}
     assert left[2] == left[1000]
     assert {0, 60} <= left[2] and len(left[2]) < 60
+
+
+def _edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(last + (x != y), row[j] + 1, row[j - 1] + 1)
+    return row[-1]
+
+
+@pytest.mark.parametrize("crowded", [2, 16])
+def test_near_lines_of_any_length_connect_as_by_edit_distance(documents, prose, monkeypatch, crowded):
+    monkeypatch.setattr(line_dedup, "CROWDED", crowded)
+    draw, texts = random.Random(3), []
+    for n in (4, 5, 7, 10, 15, 24, 50, 120):
+        base = prose(n, n).split()
+        texts.append(base)
+        for edits in (1, n // 5, n // 5, n // 5, n // 5 + 1, n // 4 + 1):
+            line = list(base)
+            for at in draw.sample(range(n), min(edits, n)):
+                line[at:at + 1] = draw.choice([["changed"], [], [line[at], "added"]] if at < len(line) else [["changed"]])
+            texts.append(line)
+    texts = [t for t in {" ".join(t): t for t in texts}.values() if len(" ".join(t)) >= line_dedup.MIN_CHARACTERS]
+    group = list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        if _edit_distance(texts[a], texts[b]) * 5 <= max(len(texts[a]), len(texts[b])):
+            group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    left = {r["doc_id"] for r in without_repeated_lines(documents([" ".join(t) for t in texts])).where("n_removed = 0").collect()}
+    assert left == set(group) and 8 <= len(left) < len(texts)
