@@ -1,5 +1,6 @@
 """Filters and classifiers: exact rules against plain Python, learnt ones on held-out texts."""
 
+import random
 import re
 from collections import Counter
 
@@ -10,7 +11,7 @@ from visitwise.llm.personal_data import estimate_reliability, personal_spans, wi
 from visitwise.llm.quality_model import FEATURES, FactorisationMachine, learn_quality, quality_scores
 from visitwise.llm.quality_rules import text_statistics
 from visitwise.llm.toxicity import Lexicon, folded, learn_lexicon, toxicity_scores
-from visitwise.llm.url_filter import judge_urls
+from visitwise.llm.url_filter import ORDER, judge_urls, sequence_counts
 
 
 def test_url_rules_and_models(spark):
@@ -38,6 +39,18 @@ def test_url_models_block_what_resembles_blocked_urls(spark):
     assert [rows[u] for u, in new] == ["block", "allow"]
 
 
+def test_every_symbol_sequence_of_urls_has_its_own_count(spark):
+    texts = ["".join(random.Random(n).choices("abcdefghijklmnopqrstuvwxyz0123456789", k=100)) for n in range(4000)]
+    table = spark.createDataFrame([(t, n % 2 == 0) for n, t in enumerate(texts)], "text string, accepted boolean")
+    expected = {""}
+    for text in texts:
+        symbols = "^" * (ORDER + 1) + text + "$"
+        expected |= {symbols[end - n:end] for end in range(ORDER + 1, len(symbols) + 1) for n in range(1, ORDER + 2)}
+    counts = sequence_counts(table)
+    assert counts.count() == len(expected) > 1 << 20
+    assert counts.where("gram = 0").select("good", "bad").first() == (2000 * 102, 2000 * 102)
+
+
 def test_personal_data_spans(documents):
     # Invented contact data.
     texts = ["a@b.com_x@y.org", "1.2.3.4.5 and 256.1.1.1", "é🙂 +1 (017) 555-7713 x", "4111 1111-1111 1111", None, "", "1" * 50_000]
