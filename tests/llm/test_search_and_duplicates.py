@@ -121,3 +121,10 @@ def test_near_lines_of_any_length_connect_as_by_edit_distance(documents, prose,
             group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
     left = {r["doc_id"] for r in without_repeated_lines(documents([" ".join(t) for t in texts])).where("n_removed = 0").collect()}
     assert left == set(group) and 8 <= len(left) < len(texts)
+
+
+def test_near_copies_of_a_very_long_line_are_linked(documents, prose):
+    line = prose(1, 20_000).split()
+    near = [*line[:9_000], "changed", *line[9_001:], "added"]
+    rows = without_repeated_lines(documents([" ".join(line), " ".join(near), prose(2, 20_000)])).collect()
+    assert {r["doc_id"]: r["n_removed"] for r in rows} == {0: 0, 1: 1, 2: 0}
