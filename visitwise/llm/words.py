@@ -9,6 +9,8 @@ number of words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -113,3 +115,16 @@ def word_hashes(column: pa.Array, table: np.ndarray = ALPHANUMERIC) -> tuple[np.
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets)
 
+
+
+#: Runs of anything but ASCII white space, A-Z folded to lower case.
+SPACED = word_table(bytes(set(range(0x80)) - set(b" \t\n\v\f\r")))
+
+
+def bounded(batch: pa.RecordBatch, column: int, most_bytes: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+    """The batch in slices whose texts have at most ``most_bytes``, or that hold a single row."""
+    offsets, at = text_bytes(batch.column(column))[1], 0
+    while at < batch.num_rows:
+        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most_bytes, "right")) - 1)
+        yield batch.slice(at, min(end, batch.num_rows) - at)
+        at = end
