@@ -5,6 +5,8 @@ occur in which group.  A group can hold a set similar to a query only if it has
 nearly all of the query's tokens, so at least one of the few rarest that may
 not all be missing; those are looked up in the matrix.  Only groups found that way are
 opened, where the bound is checked on all tokens before sets are compared.
+Looking up a few tokens more raises how many must be found, which spares groups
+that share no more than a line with the query.
 
 Sets already known to be connected need no comparison, so groups are first
 formed and linked by their smallest hash, then formed anew from what
@@ -67,6 +69,11 @@ def _least_common(n: int, percent: int) -> int:
     return (percent * n + 99) // 100
 
 
+def _must_meet(n: int | Column) -> int | Column:
+    """How many of the tokens looked up two similar sets have in common, the smaller having ``n`` tokens."""
+    return n // 20 + 1 if isinstance(n, int) else F.floor(n / 20) + 1
+
+
 def _common_tokens(docs: DataFrame, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The most common tokens of a sample, sorted, and how often each occurs there."""
     rows = docs.count()
@@ -95,7 +102,7 @@ def _described(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
         for part in (part for batch in batches for part in bounded(batch, 2)):
             rows = []
             for tokens in shingle_sets(part.column(2), shingle_words):
-                kept = len(tokens) - _least_common(len(tokens), percent) + 1 if len(tokens) else 0
+                kept = len(tokens) - _least_common(len(tokens), percent) + _must_meet(len(tokens))
                 rare = tokens
                 if len(common) and len(tokens):
                     at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
@@ -162,17 +169,18 @@ def _opened(pairs: DataFrame, groups: DataFrame, contents: DataFrame, percent: i
 
 def _reached(groups: DataFrame, postings: DataFrame) -> DataFrame:
     """Pairs of groups that may hold similar sets not yet connected, found in the token-group matrix."""
-    labelled = look_up(postings, groups.select("node", "group", "component", "parts"), ["node"])
-    matrix = stored(labelled.select("token", "group", "component", "parts").distinct(), "matrix")
-    main = matrix.groupBy("token").agg(F.count("*").alias("n"), F.max(F.when(F.col("component").isNotNull(), F.struct("parts", "component")))["component"].alias("main"))
-    entries = matrix.join(main.where("n > 1").drop("n"), "token")
+    labelled = postings.join(groups.select("node", "group", "component", "parts", "n"), "node")
+    matrix = stored(labelled.groupBy("token", "group", "component", "parts").agg(F.min("n").alias("n")), "matrix")
+    main = matrix.groupBy("token").agg(F.count("*").alias("groups"), F.max(F.when(F.col("component").isNotNull(), F.struct("parts", "component")))["component"].alias("main"))
+    entries = matrix.join(main.where("groups > 1").drop("groups"), "token")
     is_main = F.coalesce(F.col("component") == F.col("main"), F.lit(False))
-    entries = stored(entries.select("token", "group", "component", is_main.alias("is_main")), "entries")
+    entries = stored(entries.select("token", "group", "component", "n", is_main.alias("is_main")), "entries")
     a, b = entries.where("not is_main").alias("a"), entries.alias("b")
     apart = F.coalesce(F.col("a.component") != F.col("b.component"), F.lit(True))
-    return a.join(b, (F.col("a.token") == F.col("b.token")) & apart & (F.col("b.is_main") | (F.col("a.group") < F.col("b.group")))).select(
-        F.least("a.group", "b.group").alias("x"), F.greatest("a.group", "b.group").alias("y")
-    )
+    met = a.join(b, (F.col("a.token") == F.col("b.token")) & apart & (F.col("b.is_main") | (F.col("a.group") < F.col("b.group"))))
+    met = met.groupBy(F.least("a.group", "b.group").alias("x"), F.greatest("a.group", "b.group").alias("y"))
+    pairs = met.agg(F.count("*").alias("met"), F.min(F.least("a.n", "b.n")).alias("n"))
+    return pairs.where(F.col("met") >= _must_meet(F.col("n"))).select("x", "y")
 
 
 def similar_documents(
@@ -195,7 +203,8 @@ def similar_documents(
     postings = sets.select("node", F.explode("rare").alias("token"))
     shared = postings.groupBy("token").count().where("count > 1").select("token")
     postings = stored(postings.join(shared, "token"), "postings")
-    promising = stored(sets.drop("rare", "set", "id").join(postings.select("node").distinct(), "node", "left_semi"), "promising")
+    promising = sets.drop("rare", "set", "id").join(postings.groupBy("node").agg(F.count("*").alias("met")), "node")
+    promising = stored(promising.where(F.col("met") >= _must_meet(F.col("n"))).drop("met"), "promising")
 
     def tokens(rows: Iterator[tuple]) -> Iterator[tuple]:
         for node, text in rows:
