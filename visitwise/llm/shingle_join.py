@@ -33,7 +33,7 @@ from visitwise.llm.words import SPACED, bounded, word_hashes
 from visitwise.operators.relational import bounded_broadcast
 
 #: Sets and tokens that a group holds at most, on average.
-GROUP_SETS, GROUP_TOKENS = 32, 500_000
+GROUP_SETS, GROUP_TOKENS = 128, 500_000
 #: How common a token is gets estimated from one in so many documents, or from ``LEAST_SAMPLED`` where those are more.
 #: It decides only which tokens are looked up first, not what is found.
 SAMPLE_OF, LEAST_SAMPLED = 16, 10_000
@@ -94,7 +94,10 @@ def _common_tokens(docs: DataFrame, shingle_words: int) -> tuple[np.ndarray, np.
 
 
 def _described(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """``(id, text_hash, n, set, least, rare)``: each document's set by size, digest, smallest hash and rarest tokens."""
+    """``(id, text_hash, n, set, least, rare)``: each document's set by size, digest, smallest common hash and rarest tokens.
+
+    What is peculiar to a variant of a text is not common, so variants tend to agree in ``least``.
+    """
     common, frequency = _common_tokens(docs, shingle_words)
     schema = pa.schema([("n", pa.int64()), ("set", pa.binary()), ("least", pa.int64()), ("rare", pa.list_(pa.int64()))])
 
@@ -103,12 +106,13 @@ def _described(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
             rows = []
             for tokens in shingle_sets(part.column(2), shingle_words):
                 kept = len(tokens) - _least_common(len(tokens), percent) + _must_meet(len(tokens))
-                rare = tokens
+                rare = known = tokens
                 if len(common) and len(tokens):
                     at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
                     often = np.where(common[at] == tokens, frequency[at], 0)
                     rare = tokens[np.argsort(often, kind="stable")]
-                least = int(tokens[:1].view(np.int64)[0]) if len(tokens) else None
+                    known = tokens[often > 0] if often.any() else tokens
+                least = int(known[:1].view(np.int64)[0]) if len(tokens) else None
                 rows.append((len(tokens), xxhash.xxh3_128_digest(tokens.tobytes()), least, rare[:kept].view(np.int64)))
             columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), schema.types)]
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *columns], ["id", "text_hash", *schema.names])
