@@ -29,7 +29,7 @@ from visitwise.llm.components import connected_components
 from visitwise.llm.rows import map_rows
 from visitwise.llm.skew import look_up
 from visitwise.llm.storage import stored
-from visitwise.llm.words import SPACED, bounded, word_hashes
+from visitwise.llm.words import SPACED, bounded, mixed, word_hashes
 from visitwise.operators.relational import bounded_broadcast
 
 #: Sets and tokens that a group holds at most, on average.
@@ -40,25 +40,18 @@ SAMPLE_OF, LEAST_SAMPLED = 16, 10_000
 MOST_COMMON = 1_000_000
 
 
-def _mixed(hashes: np.ndarray) -> np.ndarray:
-    """Hashes scattered over all 64 bits."""
-    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return hashes ^ (hashes >> np.uint64(32))
-
-
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
     """Sorted hashes of each text's distinct shingles; fewer words are one shingle, and none give an empty set."""
     hashes, firsts = word_hashes(texts, SPACED)
-    hashes = _mixed(hashes)
+    hashes = mixed(hashes)
     whole = np.zeros(max(len(hashes) - shingle_words + 1, 0), np.uint64)
     for k in range(shingle_words):
-        whole = _mixed(whole + hashes[k:k + len(whole)])
+        whole = mixed(whole + hashes[k:k + len(whole)])
     for start, end in zip(firsts[:-1].tolist(), firsts[1:].tolist()):
         if 0 < end - start < shingle_words:
             few = np.uint64(end - start)
             for word in hashes[start:end]:
-                few = _mixed(np.array([few + word], np.uint64))[0]
+                few = mixed(np.array([few + word], np.uint64))[0]
             yield np.array([few], np.uint64)
         else:
             yield np.unique(whole[start:max(end - shingle_words + 1, start)])

@@ -83,9 +83,11 @@ def _cut(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray, at: int) ->
     return limit + int(gaps[0]) if len(gaps) else stop
 
 
-def word_hashes(column: pa.Array, table: np.ndarray = ALPHANUMERIC) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(column: pa.Array, table: np.ndarray = ALPHANUMERIC, least_bytes: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word of every row, in order, and the index of each row's first word (one more than rows).
 
+    Words of fewer than ``least_bytes`` are left out.
+
     The hash is a polynomial in the word's letters modulo 2^64: equal words
     have equal hashes, and different words collide with a chance of about 2^-60.
     """
@@ -104,12 +106,13 @@ def word_hashes(column: pa.Array, table: np.ndarray = ALPHANUMERIC) -> tuple[np.
             after = np.concatenate([inside[1:], [False]])
             after[edges[edges > 0] - 1] = False
             last = np.flatnonzero(inside & ~after)
+            long = last - first >= least_bytes - 1
             up, down = _powers(len(raw))
             total = np.cumsum(table[raw] * up, dtype=np.uint64)
             sums = total[last]
             sums[first > 0] -= total[first[first > 0] - 1]
-            hashes.append(sums * down[first])
-            starts.append(first + at)
+            hashes.append((sums * down[first])[long])
+            starts.append(first[long] + at)
         at = end
     if not hashes:
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
@@ -117,6 +120,13 @@ def word_hashes(column: pa.Array, table: np.ndarray = ALPHANUMERIC) -> tuple[np.
 
 
 
+def mixed(hashes: np.ndarray) -> np.ndarray:
+    """Hashes scattered over all 64 bits."""
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return hashes ^ (hashes >> np.uint64(32))
+
+
 #: Runs of anything but ASCII white space, A-Z folded to lower case.
 SPACED = word_table(bytes(set(range(0x80)) - set(b" \t\n\v\f\r")))
 
