@@ -89,7 +89,7 @@ def _common_tokens(docs: DataFrame, shingle_words: int) -> tuple[np.ndarray, np.
 def _described(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """``(id, text_hash, n, set, least, rare)``: each document's set by size, digest, smallest common hash and rarest tokens.
 
-    What is peculiar to a variant of a text is not common, so variants tend to agree in ``least``.
+    In a text that is mostly common, what is peculiar to it does not count for ``least``, so that variants agree in it.
     """
     common, frequency = _common_tokens(docs, shingle_words)
     schema = pa.schema([("n", pa.int64()), ("set", pa.binary()), ("least", pa.int64()), ("rare", pa.list_(pa.int64()))])
@@ -104,7 +104,7 @@ def _described(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
                     at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
                     often = np.where(common[at] == tokens, frequency[at], 0)
                     rare = tokens[np.argsort(often, kind="stable")]
-                    known = tokens[often > 0] if often.any() else tokens
+                    known = tokens[often > 0] if 2 * np.count_nonzero(often) > len(tokens) else tokens
                 least = int(known[:1].view(np.int64)[0]) if len(tokens) else None
                 rows.append((len(tokens), xxhash.xxh3_128_digest(tokens.tobytes()), least, rare[:kept].view(np.int64)))
             columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), schema.types)]
