@@ -435,6 +435,8 @@ def profile_snapshot_diff(
 
 
 REFRESH_INSTANT = datetime(2026, 5, 1)
+#: Ending of the folder beside a stored profile that holds the digests of its lookup rows.
+LOOKUPS = "-lookups"
 
 
 def incremental_profile_refresh(
@@ -447,23 +449,32 @@ def incremental_profile_refresh(
 ) -> DataFrame:
     """Refresh a stored profile after the change feed is merged and the instant moves on.
 
-    ``previous`` is the folder of the stored profile (its newest committed
-    version is used); when absent, the profile at ``previous_as_of`` is
-    built and stored first.  The merged appointment table and the refreshed
-    profile are written as new versions; the refreshed one is returned.
+    ``previous`` is the folder of a profile stored by this job (its newest committed
+    version is used); when absent, the profile at ``previous_as_of`` is built
+    and stored first.  Beside each profile lie digests of the lookup rows
+    it was made from.  Patients whose lookups changed since are recomputed too;
+    without digests, or if they belong to another instant, panel or
+    configuration, the whole profile is built anew.
     """
     src = _sources(spark, sources)
     run = new_run_dir(spark, "profile-refresh")
     old_cfg, new_cfg = config(previous_as_of), config(as_of)
+    digests = publish_table(I.lookup_digests(src, old_cfg), f"{run}/lookups")
     if previous is None:
         previous = f"{run}/previous"
         snapshots.write_version(P.patient_profile(src, old_cfg), previous)
-    stored = snapshots.read_latest(spark, previous)
+        snapshots.write_version(digests, f"{previous}{LOOKUPS}")
     merged_path = snapshots.write_version(C.merge_changes(src.appointment, src.appointment_updates), f"{run}/appointment")
-    merged = spark.read.parquet(merged_path)
-    changed = I.changed_patients(src.appointment, src.appointment_updates)
-    refreshed = I.refresh_profile(stored, src.with_appointment(merged), changed, old_cfg, new_cfg)
-    out = snapshots.write_version(refreshed, target or f"{run}/profile")
+    src_after = src.with_appointment(spark.read.parquet(merged_path))
+    before, basis = snapshots.read_latest(spark, f"{previous}{LOOKUPS}"), digests.select("basis").first()
+    if before is not None and basis is not None and before.select("basis").first() == basis:
+        changed = I.changed_patients(src.appointment, src.appointment_updates).union(I.patients_with_other_lookups(before, digests))
+        refreshed = I.refresh_profile(snapshots.read_latest(spark, previous), src_after, changed, old_cfg, new_cfg)
+    else:
+        refreshed = P.patient_profile(src_after, new_cfg)
+    target = target or f"{run}/profile"
+    out = snapshots.write_version(refreshed, target)
+    snapshots.write_version(I.lookup_digests(src, new_cfg), f"{target}{LOOKUPS}")
     return spark.read.parquet(out)
 
 

@@ -16,11 +16,13 @@ backwards when the instant moves forwards (month-end clamping).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitwise.config import ReportConfig
-from visitwise.functions.expressions import timestamp_literal
+from visitwise.functions.expressions import fold, timestamp_literal
 from visitwise.plans.profile import PROFILE_COLUMNS, patient_profile
 from visitwise.sources.tables import Sources
 
@@ -57,6 +59,36 @@ def changed_patients(appointment_before: DataFrame, updates: DataFrame) -> DataF
     return before.unionByName(after).where(F.col("mrn").isNotNull()).distinct()
 
 
+def lookup_digests(src: Sources, cfg: ReportConfig) -> DataFrame:
+    """``(mrn, basis, n, digest)``: number and digest of the lookup rows behind each patient's profile row.
+
+    ``basis`` names what all rows depend on: the configuration, its reporting
+    instant included, and the provider panel.  Row order does not matter.
+    """
+    zips = src.population_zipcode_irs.groupBy(fold("zip", cfg).alias("zip_key")).agg(_digest(src.population_zipcode_irs.columns).alias("zip_rows"))
+    patients = src.dim_patient.join(zips, fold("patient_zip_code", cfg) == F.col("zip_key"), "left")
+    lookups = ((src.patient, "mrn"), (src.patient_language, "pat_mrn_id"), (patients, "patient_mrn"))
+    rows = [df.select(fold(key, cfg).alias("mrn"), F.xxhash64(F.lit(key), *_marked(df.columns)).alias("row")) for df, key in lookups]
+    panel = src.provider_panel.agg(_digest(src.provider_panel.columns)).first()[0] if src.provider_panel is not None else None
+    rows = reduce(DataFrame.unionByName, rows).groupBy("mrn").agg(F.count("*").alias("n"), _digest(["row"]).alias("digest"))
+    return rows.select("mrn", F.sha2(F.lit(f"{cfg.resolved()} {panel}"), 256).alias("basis"), "n", "digest")
+
+
+def _marked(columns: list[str]) -> list[F.Column]:
+    """Columns for a hash that tells a null from a missing step, as hashing skips nulls."""
+    return [c for name in columns for c in (F.col(name), F.col(name).isNull())]
+
+
+def _digest(columns: list[str]) -> F.Column:
+    return F.sum(F.xxhash64(*_marked(columns)).cast("decimal(38,0)"))
+
+
+def patients_with_other_lookups(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Patients whose lookup rows differ between two results of ``lookup_digests``."""
+    counted = before.select("mrn", "n", "digest").union(after.select("mrn", "n", "digest")).groupBy("mrn", "n", "digest").count()
+    return counted.where("count = 1 and mrn is not null").select("mrn").distinct()
+
+
 def refresh_profile(
     previous: DataFrame,
     src: Sources,
