@@ -369,14 +369,12 @@ def appointment_upsert(
 ) -> DataFrame:
     """The appointment table after merging the change feed, written as a new version of ``target``.
 
-    With ``report_target`` the feed is validated first and its problems are
-    stored there before the merge runs.  Without a target the version goes to
-    a fresh folder under the shared state folder.  Readers see only
-    committed versions.
+    The feed is validated first, and its problems are stored at ``report_target``
+    before the merge runs.  Without targets, both results go to fresh folders
+    under the shared state folder.  Readers see only committed versions.
     """
     src = _sources(spark, sources)
-    if report_target:
-        publish_table(C.check_change_feed(src.appointment, src.appointment_updates), report_target)
+    publish_table(C.check_change_feed(src.appointment, src.appointment_updates), report_target or new_run_dir(spark, "change-feed-report"))
     root = target or new_run_dir(spark, "appointment")
     path = snapshots.write_version(C.merge_changes(src.appointment, src.appointment_updates), root)
     return spark.read.parquet(path)

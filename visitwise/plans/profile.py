@@ -329,7 +329,7 @@ def patient_aggregates(src: Sources, cfg: ReportConfig) -> DataFrame:
     rows = window_rows(src.appointment, [cfg.completed_status, cfg.scheduled_status], cfg)
     rows = rows.where(F.col("mrn").isNotNull())
     if cfg.fold_text:
-        rows = rows.withColumn("mrn", E.fold("mrn", cfg))
+        rows = rows.withColumn("__spelling", F.col("mrn")).withColumn("mrn", E.fold("mrn", cfg))
     done = is_completed(cfg)
     booked = is_scheduled(cfg)
     counted = done & F.col("csn").isNotNull()
@@ -349,6 +349,8 @@ def patient_aggregates(src: Sources, cfg: ReportConfig) -> DataFrame:
     ]
     aggs += [count_if(counted & E.label_eq(spec, label, cfg)).alias(f"__{p}") for p, label in cfg.specialties]
     aggs.append(count_if(counted & F.col("__in_panel")).alias("__panel_visits"))
+    if cfg.fold_text:
+        aggs.append(F.min(F.when(done, F.col("__spelling"))).alias("__spelling"))
     return rows.groupBy("mrn").agg(*aggs).where(F.col("__completed_rows") > 0)
 
 
@@ -359,7 +361,8 @@ def patient_profile(src: Sources, cfg: ReportConfig | None = None) -> DataFrame:
     One row per patient with a completed visit in the window, repeated once
     per combination of matching lookup rows.  Patients whose completed rows all
     lack an encounter id have a total of 0 and NULL specialty counts, cohort
-    flags and first visit date.
+    flags and first visit date.  Where keys are compared as folded text, ``mrn`` is
+    the smallest spelling on the patient's completed rows.
     """
     cfg = _cfg(cfg)
     agg = patient_aggregates(src, cfg)
@@ -388,6 +391,8 @@ def patient_profile(src: Sources, cfg: ReportConfig | None = None) -> DataFrame:
         "pcp_population": F.when(counted, E.flag_text(F.col("__pcp_visits") > 0)).alias("pcp_population"),
         **specialty,
     }
+    if cfg.fold_text:
+        cols["mrn"] = F.col("__spelling").alias("mrn")
     return df.select(*[cols.get(c, F.col(f"`{c}`")) for c in PROFILE_COLUMNS])
 
 
