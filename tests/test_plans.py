@@ -27,6 +27,12 @@ BATCH_JOBS = [
 ]
 
 
+@pytest.fixture(autouse=True)
+def unstored(monkeypatch):
+    """Jobs return what they would store, so that its plan can be read."""
+    monkeypatch.setattr(jobs, "publish_table", lambda df, *_: df)
+
+
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import sf_dir
+from conftest import assert_same_rows, sf_dir
 from visitwise.schemas import SOURCE_SCHEMAS
 from visitwise.sources import snapshots
 from visitwise.sources.tables import SchemaError, conform, load_sources, publish_table, publish_view
@@ -35,15 +35,33 @@ def test_uncastable_value_fails(spark):
         conform(df, "population_zipcode_irs").collect()
 
 
-def test_view_is_recomputed_and_table_round_trips(spark, tmp_path):
+def test_view_reads_files_added_later(spark, tmp_path):
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    df.write.parquet(f"{tmp_path}/kv")
+    publish_view(spark, f"SELECT * FROM parquet.`{tmp_path}/kv` WHERE k > 1", "kv_view")
+    assert [tuple(r) for r in spark.table("kv_view").collect()] == [(2, "b")]
+    spark.createDataFrame([(3, "c")], df.schema).write.mode("append").parquet(f"{tmp_path}/kv")
+    assert sorted(map(tuple, spark.table("kv_view").collect())) == [(2, "b"), (3, "c")]
+
+
+def test_staging_views_follow_the_appointment_folder(spark, tmp_path):
+    from visitwise import jobs
+
+    rows = spark.read.parquet(f"{sf_dir('sf0.001')}/appointment.parquet")
+    rows.where("csn % 2 = 0").write.parquet(f"{tmp_path}/appointment.parquet")
+    jobs.stg_visits(spark, str(tmp_path), view="visits_then")
+    jobs.stg_visit_scheduled(spark, str(tmp_path), view="bookings_then")
+    rows.where("csn % 2 <> 0 or csn is null").write.mode("append").parquet(f"{tmp_path}/appointment.parquet")
+    for view, job in (("visits_then", jobs.stg_visits), ("bookings_then", jobs.stg_visit_scheduled)):
+        assert_same_rows(spark.table(view), [tuple(r) for r in job(spark, sf_dir("sf0.001")).collect()])
+
+
+def test_table_round_trips(spark, tmp_path):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
-    view = publish_view(df, "kv_view")
-    assert sorted(map(tuple, spark.table("kv_view").collect())) == [(1, "a"), (2, "b")]
     stored = publish_table(df, str(tmp_path / "kv"))
     assert sorted(map(tuple, stored.collect())) == [(1, "a"), (2, "b")]
     stored = publish_table(df.where("k = 1"), str(tmp_path / "kv"))
     assert [tuple(r) for r in stored.collect()] == [(1, "a")]
-    assert view.count() == 2
 
 
 def test_snapshots_ignore_uncommitted_versions(spark, tmp_path):

@@ -3,8 +3,8 @@
 Every job takes ``(spark, sources)`` where ``sources`` is a folder holding one
 ``<table>.parquet`` per source (or a mapping of table name to location), plus
 keyword options such as the reporting instant.  Jobs whose result is meant to
-be stored take a ``target``; when it is given the result is written there and
-the stored table is returned.
+be stored take a ``target``, write there and return the stored table; without
+one they write to a fresh folder under the shared state folder.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from visitwise.plans import reports as R
 from visitwise.plans import visits as V
 from visitwise.plans.sharing import deidentified_profile as deidentified
 from visitwise.sources import snapshots
-from visitwise.sources.tables import Sources, load_sources, new_run_dir, publish_table, publish_view, source_location
+from visitwise.sources.tables import Sources, load_sources, new_run_dir, publish_table, publish_view, source_location, source_statement
 
 Location = str | Mapping[str, str]
 
@@ -42,20 +42,21 @@ def _sources(spark: SparkSession, sources: Location | Sources) -> Sources:
     return sources if isinstance(sources, Sources) else load_sources(spark, sources)
 
 
-def _store(df: DataFrame, target: str | None) -> DataFrame:
-    return publish_table(df, target) if target else df
+def _store(df: DataFrame, target: str | None, purpose: str) -> DataFrame:
+    """Store a result at ``target``, or in a fresh folder under the shared state folder, and return what is stored."""
+    return publish_table(df, target or new_run_dir(df.sparkSession, purpose))
 
 
 def stg_visits(spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT, view: str = "stg_visits") -> DataFrame:
     """Completed visits of the 36-month window, numbered newest first per patient, published as a view."""
-    return publish_view(V.completed_visits(_sources(spark, sources), config(as_of)), view)
+    return publish_view(spark, V.completed_visits_statement(source_statement(spark, sources, "appointment"), config(as_of)), view)
 
 
 def stg_visit_scheduled(
     spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT, view: str = "stg_visit_scheduled"
 ) -> DataFrame:
     """Scheduled visits of the 36-month window, numbered oldest first per patient, published as a view."""
-    return publish_view(V.scheduled_visits(_sources(spark, sources), config(as_of)), view)
+    return publish_view(spark, V.scheduled_visits_statement(source_statement(spark, sources, "appointment"), config(as_of)), view)
 
 
 def visit_totals(spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT) -> DataFrame:
@@ -101,8 +102,8 @@ def patient_geography(spark: SparkSession, sources: Location) -> DataFrame:
 def patient_profile(
     spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT, target: str | None = None, **options
 ) -> DataFrame:
-    """The 44-column patient profile; stored at ``target`` (replacing it) when one is given."""
-    return _store(P.patient_profile(_sources(spark, sources), config(as_of, **options)), target)
+    """The 44-column patient profile; stored at ``target``, replacing what is there."""
+    return _store(P.patient_profile(_sources(spark, sources), config(as_of, **options)), target, "patient-profile")
 
 
 def patient_profile_folded_text(
@@ -127,8 +128,8 @@ def patient_profile_staged(spark: SparkSession, sources: Location, as_of=REPORTI
 def patient_profile_mart(
     spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT, target: str | None = None
 ) -> DataFrame:
-    """The six-column consolidated mart, keeping the NULL-key group; stored when ``target`` is given."""
-    return _store(P.patient_profile_mart(_sources(spark, sources), config(as_of)), target)
+    """The six-column consolidated mart, keeping the NULL-key group; stored at ``target``."""
+    return _store(P.patient_profile_mart(_sources(spark, sources), config(as_of)), target, "patient-profile-mart")
 
 
 def modelling_layer_build(spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT, target: str | None = None) -> DataFrame:
@@ -139,10 +140,10 @@ def modelling_layer_build(spark: SparkSession, sources: Location, as_of=REPORTIN
     models are only computed.
     """
     src = _sources(spark, sources)
-    mart = publish_table(P.patient_profile_mart(src, config(as_of)), target or new_run_dir(spark, "patient_profile_mart"))
+    mart = _store(P.patient_profile_mart(src, config(as_of)), target, "patient_profile_mart")
     models = [
-        ("stg_visits", "view", stg_visits(spark, src, as_of)),
-        ("stg_visit_scheduled", "view", stg_visit_scheduled(spark, src, as_of)),
+        ("stg_visits", "view", stg_visits(spark, sources, as_of)),
+        ("stg_visit_scheduled", "view", stg_visit_scheduled(spark, sources, as_of)),
         ("visit_totals", "ephemeral", visit_totals(spark, src, as_of)),
         ("provider_specialty_visits", "ephemeral", provider_specialty_visits(spark, src, as_of)),
         ("first_visit_dates", "ephemeral", first_visit_dates(spark, src, as_of)),
@@ -218,7 +219,7 @@ def deidentified_profile(
     secret = secret or os.environ.get("PATIENT_KEY_SECRET") or secrets.token_hex(32)
     hidden = spark.createDataFrame([(secret,)], "secret string")
     shared = deidentified(profile, src.population_zipcode_irs, hidden, cfg)
-    return publish_table(shared, target or new_run_dir(spark, "deidentified-profile"))
+    return _store(shared, target, "deidentified-profile")
 
 
 def specialty_mix_by_age_band(spark: SparkSession, sources: Location, as_of=REPORTING_INSTANT) -> DataFrame:
@@ -340,17 +341,16 @@ def check_unmatched_zip(spark: SparkSession, sources: Location) -> DataFrame:
 
 def source_load_report(spark: SparkSession, sources: Location, target: str | None = None) -> DataFrame:
     """Rows, NULL keys, repeated keys and repeated rows per source, each read with its declared schema."""
-    return _store(Q.source_load_report(_sources(spark, sources)), target)
+    return _store(Q.source_load_report(_sources(spark, sources)), target, "source-load-report")
 
 
 def appointment_quarantine(
     spark: SparkSession, sources: Location, clean_target: str | None = None, quarantine_target: str | None = None
 ) -> DataFrame:
-    """Quarantined appointment rows with their reason; with targets, also stores both tables."""
+    """Quarantined appointment rows with their reason; both they and the clean rows are stored."""
     clean, held = Q.split_quarantine(_sources(spark, sources).appointment)
-    if clean_target:
-        publish_table(clean, clean_target)
-    return _store(held, quarantine_target)
+    _store(clean, clean_target, "appointment-clean")
+    return _store(held, quarantine_target, "appointment-quarantine")
 
 
 def check_change_feed(spark: SparkSession, sources: Location) -> DataFrame:
@@ -374,7 +374,7 @@ def appointment_upsert(
     under the shared state folder.  Readers see only committed versions.
     """
     src = _sources(spark, sources)
-    publish_table(C.check_change_feed(src.appointment, src.appointment_updates), report_target or new_run_dir(spark, "change-feed-report"))
+    _store(C.check_change_feed(src.appointment, src.appointment_updates), report_target, "change-feed-report")
     root = target or new_run_dir(spark, "appointment")
     path = snapshots.write_version(C.merge_changes(src.appointment, src.appointment_updates), root)
     return spark.read.parquet(path)
@@ -389,8 +389,8 @@ def appointment_current_versions(
     under the shared state folder unless targets are given.
     """
     current, superseded = C.split_versions(_sources(spark, sources).appointment)
-    publish_table(superseded, superseded_target or new_run_dir(spark, "appointment-superseded"))
-    return publish_table(current, target or new_run_dir(spark, "appointment-current"))
+    _store(superseded, superseded_target, "appointment-superseded")
+    return _store(current, target, "appointment-current")
 
 
 BACKFILL_FIRST = datetime(2024, 1, 1)
@@ -418,8 +418,8 @@ def churn_status_history(
     last: datetime = BACKFILL_LAST,
     target: str | None = None,
 ) -> DataFrame:
-    """Validity-dated churn history; stored as a history table when ``target`` is given."""
-    return _store(H.churn_status_history(_sources(spark, sources), config(), first, last), target)
+    """Validity-dated churn history; stored as a history table at ``target``."""
+    return _store(H.churn_status_history(_sources(spark, sources), config(), first, last), target, "churn-status-history")
 
 
 def profile_snapshot_diff(
@@ -493,7 +493,7 @@ def churn_risk_evaluation(spark: SparkSession, sources: Location, as_of=REPORTIN
 
     cfg = config(as_of)
     patients = publish_table(churn_model.evaluation_set(_sources(spark, sources), cfg), new_run_dir(spark, "churn-patients"))
-    risks = publish_table(churn_model.held_out_risks(patients, cfg), target or new_run_dir(spark, "churn-risks"))
+    risks = _store(churn_model.held_out_risks(patients, cfg), target, "churn-risks")
     return churn_model.accuracy_report(risks, patients.where("not held_out").count())
 
 

@@ -6,12 +6,14 @@ columns, so Spark pushes them into the parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitwise.config import ReportConfig
 from visitwise.functions.expressions import fold, fold_literal, label_eq, timestamp_literal
-from visitwise.operators.windows import rank_newest_first, rank_oldest_first
+from visitwise.operators.windows import rank_oldest_first
 from visitwise.sources.tables import Sources
 
 # Columns that settle ties between visits on the same date with the same encounter id.
@@ -68,17 +70,6 @@ def scheduled_rows(src: Sources, cfg: ReportConfig) -> DataFrame:
     return rows
 
 
-def completed_visits(src: Sources, cfg: ReportConfig) -> DataFrame:
-    """Completed visits of the window, ``csn`` renamed ``pat_enc_csn_id``, numbered newest first per patient.
-
-    ``rn`` counts from 1 within each ``mrn`` (all NULL keys are one group):
-    newest date first, then larger encounter id, NULL ids last.
-    """
-    cfg = cfg.resolved()
-    rows = completed_rows(src, cfg).withColumnRenamed("csn", "pat_enc_csn_id").select(*VISIT_COLUMNS)
-    return rank_newest_first(rows, "mrn", "appt_date", "pat_enc_csn_id", settle=SETTLE_COLUMNS)
-
-
 def scheduled_visits(src: Sources, cfg: ReportConfig) -> DataFrame:
     """Scheduled visits of the window: ``mrn``, ``next_scheduled_appt`` and ``rn`` from the oldest."""
     cfg = cfg.resolved()
@@ -86,6 +77,47 @@ def scheduled_visits(src: Sources, cfg: ReportConfig) -> DataFrame:
     return rank_oldest_first(rows, "mrn", "next_scheduled_appt")
 
 
+def completed_visits_statement(appointment: str, cfg: ReportConfig) -> str:
+    """Query for the completed visits of the window, ``csn`` renamed ``pat_enc_csn_id``, numbered newest first per patient.
+
+    ``appointment`` is a query that returns the appointments.  ``rn`` counts
+    from 1 within each ``mrn`` (all NULL keys are one group): newest date
+    first, then larger encounter id, NULL ids last.
+    """
+    columns = ["csn AS pat_enc_csn_id" if c == "pat_enc_csn_id" else c for c in VISIT_COLUMNS]
+    order = ["appt_date DESC", "pat_enc_csn_id DESC NULLS LAST", *(f"{c} NULLS LAST" for c in SETTLE_COLUMNS)]
+    return _numbered(appointment, cfg.completed_status, cfg, columns, VISIT_COLUMNS, "DESC", order)
+
+
+def scheduled_visits_statement(appointment: str, cfg: ReportConfig) -> str:
+    """Query for what :func:`scheduled_visits` returns, over the appointments that the query ``appointment`` returns."""
+    columns = ("mrn", "next_scheduled_appt")
+    read = ("mrn", "appt_date AS next_scheduled_appt")
+    return _numbered(appointment, cfg.scheduled_status, cfg, read, columns, "ASC", ["next_scheduled_appt"])
+
+
+def _numbered(
+    appointment: str, status: str, cfg: ReportConfig, read: Sequence[str], columns: Sequence[str], direction: str, order: Sequence[str]
+) -> str:
+    """Visits of one status in the window, numbered per patient minute by minute, so that no task gets all rows of a patient."""
+    return f"""
+        WITH visits AS (
+            SELECT {", ".join(read)}, mrn IS NULL AS no_key, coalesce(mrn, '') AS key,
+                   timestampdiff(MINUTE, TIMESTAMP_NTZ '1970-01-01 00:00:00', appt_date) AS minute
+            FROM ({appointment})
+            WHERE appt_status = '{status}' AND appt_date >= TIMESTAMP_NTZ '{cfg.window_start}'
+        ), minutes AS (
+            SELECT no_key, key, minute,
+                   sum(count(*)) OVER (PARTITION BY no_key, key ORDER BY minute {direction}) - count(*) AS before
+            FROM visits GROUP BY no_key, key, minute
+        ), placed AS (
+            SELECT *, row_number() OVER (PARTITION BY no_key, key, minute ORDER BY {", ".join(order)}) AS place
+            FROM visits
+        )
+        SELECT {", ".join(columns)}, before + place AS rn FROM placed JOIN minutes USING (no_key, key, minute)
+    """
+
+
 def is_completed(cfg: ReportConfig) -> Column:
     return label_eq("appt_status", cfg.completed_status, cfg)
 

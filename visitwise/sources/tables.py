@@ -48,12 +48,13 @@ def source_location(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
+def _is_table(location: str) -> bool:
+    return "/" not in location and not location.endswith(".parquet")
+
+
 def read_source(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read one source from a parquet path, or from the catalog when ``location`` is a table name."""
-    if "/" in location or location.endswith(".parquet"):
-        df = spark.read.parquet(location)
-    else:
-        df = spark.table(location)
+    df = spark.table(location) if _is_table(location) else spark.read.parquet(location)
     return conform(df, name)
 
 
@@ -113,10 +114,28 @@ def load_sources(
     return Sources(load)
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose ``df`` as a session view that is recomputed on every read."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+def source_statement(spark: SparkSession, locations: str | Mapping[str, str] | Sources, name: str) -> str:
+    """A query for source ``name`` with its declared columns and types, for use in a view's text."""
+    if isinstance(locations, Sources):
+        relation = f"{name}_{uuid.uuid4().hex}"
+        getattr(locations, name).createOrReplaceTempView(relation)
+    else:
+        location = source_location(locations, name) if isinstance(locations, str) else locations[name]
+        read_source(spark, location, name)
+        relation = location if _is_table(location) else "parquet.`{}`".format(location.replace("`", "``"))
+    columns = (f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in SOURCE_SCHEMAS[name].fields)
+    return f"SELECT {', '.join(columns)} FROM {relation}"
+
+
+def publish_view(spark: SparkSession, statement: str, name: str) -> DataFrame:
+    """Expose a query as a session view.
+
+    Spark keeps the view's text and plans it anew on every read, so files added
+    to a source folder since are read too.  A view made from a DataFrame would
+    keep the files it was made with.  A catalog table needs ``REFRESH TABLE`` first.
+    """
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {statement}")
+    return spark.table(name)
 
 
 def publish_table(df: DataFrame, target: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
