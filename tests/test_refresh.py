@@ -36,3 +36,22 @@ def test_a_profile_of_another_instant_is_built_anew(spark, stored):
     places, profile = stored
     refreshed = jobs.incremental_profile_refresh(spark, places, previous=profile, previous_as_of="2025-01-01 00:00:00")
     assert_same_rows(refreshed, [tuple(r) for r in jobs.patient_profile(spark, places, jobs.REFRESH_INSTANT).collect()])
+
+
+def test_many_affected_patients_are_joined_after_aggregating(spark):
+    from visitwise.plans.incremental import profile_of
+    from visitwise.sources.tables import load_sources
+
+    src, cfg = load_sources(spark, sf_dir("sf0.001")), jobs.config()
+    patients = src.appointment.where("mrn is not null and csn % 3 = 0").select("mrn").distinct()
+    few = profile_of(patients, src, cfg)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        many = profile_of(patients, src, cfg, limit=0)
+        lines = many._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        below = lines[next(n for n, line in enumerate(lines) if "LeftSemi" in line) + 1:]
+        first = next(line for line in below if "Aggregate" in line or "Relation" in line)
+        assert "Aggregate" in first
+        assert_same_rows(many, [tuple(r) for r in few.collect()])
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from visitwise.config import ReportConfig
 from visitwise.functions.expressions import fold, timestamp_literal
+from visitwise.operators.relational import BROADCAST_BYTE_LIMIT, estimated_bytes
 from visitwise.plans.profile import PROFILE_COLUMNS, patient_profile
-from visitwise.sources.tables import Sources
+from visitwise.sources.tables import Sources, new_run_dir, publish_table
 
 
 def _between(col: str, a, b) -> F.Column:
@@ -104,7 +105,19 @@ def refresh_profile(
     """
     previous_cfg, cfg = previous_cfg.resolved(), cfg.resolved()
     affected = changed.select("mrn").unionByName(boundary_patients(src.appointment, previous_cfg, cfg)).distinct()
-    scoped = src.with_appointment(src.appointment.join(affected, "mrn", "left_semi"))
-    recomputed = patient_profile(scoped, cfg)
+    affected = publish_table(affected, new_run_dir(affected.sparkSession, "affected-patients"))
     kept = previous.join(affected, "mrn", "left_anti").select(*[F.col(f"`{c}`") for c in PROFILE_COLUMNS])
-    return kept.unionByName(recomputed)
+    return kept.unionByName(profile_of(affected, src, cfg))
+
+
+def profile_of(patients: DataFrame, src: Sources, cfg: ReportConfig, limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """The profile rows of some ``patients``, given by distinct ``mrn``.
+
+    Up to ``limit`` bytes of keys are broadcast to the scan of the appointments.
+    More are joined with what has been aggregated per patient: joining the
+    appointments themselves would send all of a patient's to one task.
+    """
+    if estimated_bytes(patients) <= limit:
+        rows = src.appointment.join(F.broadcast(patients), "mrn", "left_semi")
+        return patient_profile(src.with_appointment(rows), cfg)
+    return patient_profile(src, cfg).join(patients, "mrn", "left_semi")

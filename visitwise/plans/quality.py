@@ -36,13 +36,20 @@ def check_accepted_values(df: DataFrame, column: str, values: Sequence[str]) ->
     return counts.where(F.col("value").isNotNull() & ~F.col("value").isin(list(values)))
 
 
-def repeated_keys_with_versions(df: DataFrame, key: str) -> DataFrame:
-    """Per non-NULL key on two or more rows: rows and distinct rows, every column compared.
+def distinct_versions(df: DataFrame, key: str, *kept: str) -> DataFrame:
+    """``key``, the columns ``kept`` and ``__n``, the number of equal rows, for every distinct row of ``df``.
 
-    Rows are first reduced to distinct rows with their multiplicity, then to
-    keys; both steps are map-side combined aggregations.
+    Rows are compared by a 128-bit digest of all columns, so that only it and
+    the key are shuffled instead of whole rows.
     """
-    versions = df.where(F.col(key).isNotNull()).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    marked = [c for name in df.columns for c in (F.col(f"`{name}`"), F.col(f"`{name}`").isNull())]
+    digest = [F.xxhash64(F.lit(half), *marked).alias(f"__digest_{half}") for half in (0, 1)]
+    return df.groupBy(key, *kept, *digest).agg(F.count(F.lit(1)).alias("__n"))
+
+
+def repeated_keys_with_versions(df: DataFrame, key: str) -> DataFrame:
+    """Per non-NULL key on two or more rows: rows and distinct rows, every column compared."""
+    versions = distinct_versions(df.where(F.col(key).isNotNull()), key)
     per_key = versions.groupBy(key).agg(
         F.sum("__n").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows")
     )
@@ -91,24 +98,16 @@ def check_accepted_payer(src: Sources, cfg: ReportConfig) -> DataFrame:
 def check_unique_csn(src: Sources) -> DataFrame:
     """Encounter ids on two or more rows: rows, distinct rows and the distinct statuses among them.
 
-    Statuses are gathered from distinct (csn, status) pairs, so the list per
-    encounter is bounded by the status vocabulary however many rows it has.
+    Statuses are gathered from distinct rows, and the list per encounter is
+    bounded by the status vocabulary however many rows it has.
     """
-    a = src.appointment.where(F.col("csn").isNotNull())
-    versions = a.groupBy(*a.columns).agg(F.count(F.lit(1)).alias("__n"))
-    per = versions.groupBy("csn").agg(F.sum("__n").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
-    per = per.where("row_count > 1")
-    statuses = (
-        a.where(F.col("appt_status").isNotNull())
-        .select("csn", "appt_status")
-        .distinct()
-        .groupBy("csn")
-        .agg(F.array_sort(F.collect_list("appt_status")).alias("statuses"))
-    )
-    out = per.join(statuses, "csn", "left")
-    return out.select(
-        "csn", "row_count", "distinct_rows", F.coalesce(F.col("statuses"), F.array().cast("array<string>")).alias("statuses")
+    versions = distinct_versions(src.appointment.where(F.col("csn").isNotNull()), "csn", "appt_status")
+    per = versions.groupBy("csn").agg(
+        F.sum("__n").alias("row_count"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.array_sort(F.collect_set("appt_status")).alias("statuses"),
     )
+    return per.where("row_count > 1")
 
 
 def check_malformed_age(src: Sources) -> DataFrame:
@@ -159,7 +158,7 @@ def source_load_report(src: Sources) -> DataFrame:
         if df is None:
             continue
         key = SOURCE_KEYS[name]
-        versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+        versions = distinct_versions(df, key)
         per_key = versions.groupBy(key).agg(F.sum("__n").alias("__rows"), F.count(F.lit(1)).alias("__versions"))
         part = per_key.agg(
             F.sum("__rows").alias("row_count"),

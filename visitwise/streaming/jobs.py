@@ -15,12 +15,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from visitwise.config import ReportConfig
 from visitwise.schemas import AFTER_IMAGE_COLUMNS, APPOINTMENT, APPOINTMENT_UPDATES
 from visitwise.sources.tables import new_run_dir
-from visitwise.streaming.upsert_log import append_batch, current_rows
+from visitwise.streaming.upsert_log import all_rows, append_batch, compact_regularly, current_rows, rows_before
 
 UNTIL_CAUGHT_UP = {"availableNow": True}
 
@@ -61,22 +61,30 @@ def appointment_ingest_stream(
 ) -> DataFrame:
     """Append appointment extracts to a raw table, writing each distinct row once.
 
-    Repeats are removed by streaming deduplication on every column, within and
-    across batches; no watermark is used, so no row is dropped for lateness.
-    The file sink and the checkpoint together make the append exactly once.
+    Each batch appends those of its rows that no earlier batch has written.
+    Equal rows were loaded in the same month, so it is compared only with the
+    stored rows of the months that it holds, and no state grows with the
+    stream.  No row is dropped for lateness.
     """
     sink, checkpoint = _dirs(spark, "appointment-ingest", sink, checkpoint)
-    rows = read_stream(spark, source, APPOINTMENT, max_files).dropDuplicates()
+    month = F.date_format("loaded_at", "yyyy-MM")
+    schema = StructType([*APPOINTMENT.fields, StructField("loaded_month", StringType())])
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("loaded_month", F.coalesce(month, F.lit("none")))
+        months = [r[0] for r in batch.select("loaded_month").distinct().collect()]
+        earlier = rows_before(spark, sink, batch_id, schema).where(F.col("loaded_month").isin(months))
+        append_batch(batch.subtract(earlier), sink, batch_id, partition_by=("loaded_month",))
+
     q = (
-        rows.writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        read_stream(spark, source, APPOINTMENT, max_files)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(append)
         .trigger(**trigger)
         .start()
     )
     _run(q)
-    return spark.read.schema(APPOINTMENT).parquet(sink)
+    return all_rows(spark, sink, schema).select(*APPOINTMENT.names)
 
 
 CHANGE_COLUMNS = ("csn", "change_id", "changed_at", *AFTER_IMAGE_COLUMNS)
@@ -106,6 +114,7 @@ def appointment_change_stream(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         append_batch(batch, sink, batch_id)
+        compact_regularly(spark, sink, batch_id, ["csn"], flat.schema)
 
     q = (
         flat.writeStream.outputMode("update")
@@ -139,10 +148,15 @@ def patient_visit_totals_stream(
         F.min("appt_date").alias("first_visit"),
         F.max("appt_date").alias("last_visit"),
     )
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        append_batch(batch, sink, batch_id)
+        compact_regularly(spark, sink, batch_id, ["mrn"], totals.schema)
+
     q = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: append_batch(batch, sink, batch_id))
+        .foreachBatch(upsert)
         .trigger(**trigger)
         .start()
     )
@@ -164,7 +178,8 @@ def daily_completed_visits_stream(
     The state store counts rows per (day, center, patient).  Each batch
     upserts the changed counts into a patient-day log and recomputes only the
     (day, center) rows it touched from that log, so a late row revises its
-    own day and nothing else.  No watermark: late rows count in full.
+    own day and nothing else, and only the log's files of that month are read.
+    No watermark: late rows count in full.
     """
     cfg = cfg or ReportConfig()
     sink, checkpoint = _dirs(spark, "daily-completed-visits", sink, checkpoint)
@@ -175,7 +190,8 @@ def daily_completed_visits_stream(
     cells = rows.groupBy(F.to_date("appt_date").alias("visit_day"), "center_name", "mrn").agg(
         F.count(F.lit(1)).alias("rows")
     )
-    keys = ["visit_day", "center_name", "mrn"]
+    keys = ["visit_month", "visit_day", "center_name", "mrn"]
+    result = StructType.fromDDL("visit_day date, center_name string, completed_rows bigint, patients bigint")
 
     cells = cells.withColumn("visit_month", F.trunc("visit_day", "MM"))
 
@@ -190,6 +206,8 @@ def daily_completed_visits_stream(
             F.sum("rows").cast("long").alias("completed_rows"), F.count("mrn").alias("patients")
         )
         append_batch(per_day, days, batch_id)
+        compact_regularly(spark, detail, batch_id, keys, batch.schema, ("visit_month",))
+        compact_regularly(spark, days, batch_id, ["visit_day", "center_name"], result)
 
     q = (
         cells.writeStream.outputMode("update")
@@ -199,7 +217,6 @@ def daily_completed_visits_stream(
         .start()
     )
     _run(q)
-    result = StructType.fromDDL("visit_day date, center_name string, completed_rows bigint, patients bigint")
     return current_rows(spark, days, ["visit_day", "center_name"], result).select(
         "visit_day", "center_name", "completed_rows", "patients"
     )
