@@ -65,3 +65,18 @@ def test_salvage_of_uncompressed_records():
     a, b = (zlib.decompress(warc.record(str(n), "u", b"text", hashlib.sha1(b"text").hexdigest(), None), 31) for n in (1, 2))
     # Deliberately corrupted for the test: the first record's length is wrong.
     assert [r[3] for r in _records(a.replace(b"Content-Length: ", b"Content-Length: 9", 1) + b)] == [None, "<urn:page:2>"]
+
+
+def test_salvage_within_a_compressed_member():
+    import gzip
+    import zlib
+
+    parts = [zlib.decompress(warc.record(str(n), "u", b"text", hashlib.sha1(b"text").hexdigest(), None), 31) for n in range(4)]
+    # Deliberately corrupted for the test: the payload of the second record does not match its digest.
+    parts[1] = parts[1].replace(b"text\r\n\r\n", b"next\r\n\r\n")
+    member, single = gzip.compress(b"".join(parts[:3])), gzip.compress(parts[3])
+    place = (0, len(member))
+    assert _records(member + single) == [
+        (None, *place, "<urn:page:0>"), ("wrong digest", *place, None), (None, *place, "<urn:page:2>"), (None, len(member), len(single), "<urn:page:3>"),
+    ]
+    assert _records(gzip.compress(parts[1]) + single)[0][:2] == ("wrong digest", 0)

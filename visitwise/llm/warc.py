@@ -179,6 +179,25 @@ def _member(file: pa.NativeFile, at: int, size: int) -> tuple[bytes, int]:
     return b"".join(parts), position - len(opener.unused_data)
 
 
+def _inside(data: bytes) -> list[Found]:
+    """The records in a member's contents, with gaps for what is damaged between them; without any record it is all damaged."""
+    found, at = [], 0
+    while at < len(data):
+        try:
+            one, end = _parse(data, at)
+        except Damaged as damage:
+            end = data.find(_VERSION, at + 1)
+            end = len(data) if end < 0 else end
+            if not (found and found[-1].error):
+                found.append(Found(at, 0, str(damage)))
+        else:
+            found.append(one)
+        at = end
+    if found and all(one.error for one in found):
+        raise Damaged(found[0].error)
+    return found
+
+
 def _plain(file: pa.NativeFile, at: int, size: int) -> tuple[Found, int]:
     """The uncompressed record at ``at``; as much is read as its length asks for."""
     want = _CHUNK
@@ -199,8 +218,9 @@ def _plain(file: pa.NativeFile, at: int, size: int) -> tuple[Found, int]:
 def read_archive(file: pa.NativeFile) -> Iterator[Found]:
     """All records of an archive and the gaps between them, in order.
 
-    Compressed archives must hold one member per record, as is the rule; a
-    member with several is read as well.  An empty archive holds nothing.
+    Compressed archives hold one member per record, as is the rule; a member
+    with several is read as well, and its records and gaps then all have the
+    member's place.  An empty archive holds nothing.
     """
     size, at, gap, reason = file.size(), 0, None, ""
     while at < size:
@@ -208,11 +228,9 @@ def read_archive(file: pa.NativeFile) -> Iterator[Found]:
         try:
             if sign.startswith(_MEMBER):
                 data, end = _member(file, at, size)
-                found, inside = [], 0
-                while inside < len(data):
-                    one, inside = _parse(data, inside)
+                found = _inside(data)
+                for one in found:
                     one.position, one.length = at, end - at
-                    found.append(one)
             elif sign == _VERSION:
                 one, end = _plain(file, at, size)
                 one.position, found = at, [one]
