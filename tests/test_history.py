@@ -64,3 +64,9 @@ def test_single_pass_diff_equals_two_evaluations(spark, scale):
     rows = {r.mrn: (r.change, r.total_visits_a, r.total_visits_b, r.churn_12_a, r.churn_12_b, r.churn_24_a, r.churn_24_b)
             for r in got.collect()}
     assert rows == want
+
+
+def test_rows_are_expanded_to_instants_only_after_they_were_shuffled(spark):
+    states = H.patient_states_by_instant(load_sources(spark, sf_dir("sf0.001")), ReportConfig(), dt(2024, 1, 1), dt(2026, 3, 1), with_center=True)
+    plan = states._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Exchange hashpartitioning(mrn")

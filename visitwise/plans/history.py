@@ -4,9 +4,10 @@ A reporting instant sees the appointment rows loaded by then.  For a run of
 monthly instants (midnight on the first of each month) every row is visible
 at a contiguous range of instants: from the first instant at or after its
 load time, up to the last instant whose 36-month window still contains its
-date.  Each row is expanded to that range (at most one copy per instant,
-bounded by the number of instants) and all instants are aggregated in one
-pass over the table instead of one scan per instant.
+date.  Rows of a patient with the same range are aggregated first, which leaves
+at most a few thousand per patient however many rows it has.  Those are brought
+together by patient and only then expanded to their range, so that no copies
+are shuffled, and all instants take one pass over the table.
 """
 
 from __future__ import annotations
@@ -65,26 +66,27 @@ def patient_states_by_instant(
     hi = _month_index_col(F.col("appt_date")) + cfg.lookback_months - m0
     lo = F.greatest(lo, F.lit(0))
     hi = F.least(hi, F.lit(n - 1))
-    extra = [*LATEST_SETTLE] if with_center else []
-    visible = rows.where(lo <= hi).select(
-        "mrn", "csn", "appt_group", "appt_date", status.alias("appt_status"), *extra,
-        F.explode(F.sequence(lo, hi)).alias("instant_index"),
-    )
-    done = F.col("appt_status") == F.lit(cfg.completed_status)
+    done = status == F.lit(cfg.completed_status)
     aggs = []
     if with_center:
         key = ascending_key(
             (newest_first("appt_date"), True), (-F.col("csn"), True), *[(F.col(c), True) for c in LATEST_SETTLE]
         )
-        aggs.append(F.min_by("center_name", F.when(done, key)).alias("center_name"))
-    per = visible.groupBy("instant_index", "mrn").agg(
+        aggs.append(F.min(F.when(done, key)).alias("__latest"))
+    ranges = rows.where(lo <= hi).groupBy("mrn", lo.alias("__lo"), hi.alias("__hi")).agg(
         *aggs,
         count_if(done).alias("__done"),
         F.count(F.when(done, F.col("csn"))).alias("total_visits"),
         count_if(done & (F.col("appt_group") == F.lit(cfg.new_group))).alias("__new"),
         count_if(done & (F.col("appt_group") == F.lit(cfg.follow_up_group))).alias("__fu"),
         F.max(F.when(done, _month_index_col(F.col("appt_date")))).alias("__last_month"),
-        count_if(F.col("appt_status") == F.lit(cfg.scheduled_status)).alias("__bookings"),
+        count_if(status == F.lit(cfg.scheduled_status)).alias("__bookings"),
+    )
+    visible = ranges.repartition("mrn").withColumn("instant_index", F.explode(F.sequence("__lo", "__hi")))
+    center = F.min("__latest")[f"v{2 + LATEST_SETTLE.index('center_name')}"].alias("center_name")
+    sums = [F.sum(c).alias(c) for c in ("__done", "total_visits", "__new", "__fu", "__bookings")]
+    per = visible.groupBy("instant_index", "mrn").agg(
+        *([center] if with_center else []), *sums, F.max("__last_month").alias("__last_month")
     ).where(F.col("__done") > 0)
     booked = F.col("__bookings") > 0
     flags = []
