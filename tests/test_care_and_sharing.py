@@ -4,7 +4,7 @@ from datetime import datetime as dt
 
 from conftest import make_sources
 from visitwise import jobs
-from visitwise.plans.changes import split_versions
+from visitwise.plans.changes import split_versions, versions
 from visitwise.plans.churn_model import accuracy_report
 
 AS_OF = dt(2025, 6, 15, 12, 0)
@@ -76,3 +76,9 @@ def test_accuracy_report_counts_ties_half(spark):
     assert tuple(accuracy_report(risks, 7).first()) == (7, 4, 2, 0.875, 0.5, 0.75)
     assert tuple(accuracy_report(risks.where("churned"), 7).first()) == (7, 2, 2, None, None, 0.5)
     assert tuple(accuracy_report(risks.where("false"), 7).first()) == (7, 0, 0, None, None, None)
+
+
+def test_rows_meet_by_encounter_once(spark):
+    rows = versions(make_sources(spark, appointment=[{"csn": 1, "loaded_at": dt(2025, 1, 1)}]).appointment)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(csn") == 1 and "Join" not in plan

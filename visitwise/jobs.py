@@ -388,7 +388,8 @@ def appointment_current_versions(
     Both the current and the superseded rows are stored, in fresh folders
     under the shared state folder unless targets are given.
     """
-    current, superseded = C.split_versions(_sources(spark, sources).appointment)
+    versions = C.versions(_sources(spark, sources).appointment)
+    current, superseded = C.separate(publish_table(versions, new_run_dir(spark, "appointment-versions")))
     _store(superseded, superseded_target, "appointment-superseded")
     return _store(current, target, "appointment-current")
 

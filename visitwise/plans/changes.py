@@ -8,7 +8,7 @@ is ever large.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitwise.schemas import AFTER_IMAGE_COLUMNS, APPOINTMENT
@@ -91,17 +91,29 @@ def current_changed_encounters(updates: DataFrame) -> DataFrame:
     return latest.select("csn", "change_id", "changed_at", *AFTER_IMAGE_COLUMNS)
 
 
-def split_versions(appointment: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(current, superseded)`` appointment rows, after restoring leading zeros that patient keys lost.
+def versions(appointment: DataFrame) -> DataFrame:
+    """Distinct appointment rows with ``copies``, their number, and ``is_current``, after restoring leading zeros that patient keys lost.
 
     Of each encounter the rows loaded last are current, all of them if several
-    differ; rows without an encounter id are always current.  Current rows are
-    distinct, superseded ones keep their repeats.
+    differ; rows without an encounter id are always current.  Rows are brought
+    together by encounter once, which serves both to count and to compare them.
     """
     short = F.col("mrn").rlike(r"\A[0-9]{1,9}\z")
     rows = appointment.withColumn("mrn", F.when(short, F.lpad("mrn", 10, "0")).otherwise(F.col("mrn")))
-    keyed = rows.where("csn is not null")
-    latest = keyed.groupBy("csn").agg(F.max("loaded_at").alias("__latest"))
-    dated = keyed.join(latest, "csn").withColumn("__current", F.col("loaded_at").eqNullSafe(F.col("__latest")))
-    current = dated.where("__current").select(*appointment.columns).unionByName(rows.where("csn is null"))
-    return current.distinct(), dated.where("not __current").select(*appointment.columns)
+    counted = lambda some: some.groupBy(*appointment.columns).agg(F.count("*").alias("copies"))
+    keyed = counted(rows.where("csn is not null").repartition("csn"))
+    latest = F.max("loaded_at").over(Window.partitionBy("csn"))
+    keyed = keyed.withColumn("is_current", F.col("loaded_at").eqNullSafe(latest))
+    return keyed.unionByName(counted(rows.where("csn is null")).withColumn("is_current", F.lit(True)))
+
+
+def separate(versions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(current, superseded)`` appointment rows of :func:`versions`; current ones are distinct, superseded ones keep their repeats."""
+    superseded = versions.where("not is_current").withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    current, superseded = (rows.drop("copies", "is_current") for rows in (versions.where("is_current"), superseded))
+    return current, superseded
+
+
+def split_versions(appointment: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(current, superseded)`` rows of an appointment table."""
+    return separate(versions(appointment))
