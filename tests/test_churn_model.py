@@ -23,3 +23,10 @@ def test_scores_cover_current_patients(spark):
     profile = jobs.patient_profile(spark, sf_dir("sf0.01"))
     assert scores.count() == profile.select("mrn").distinct().count()
     assert scores.where("churn_risk < 0 OR churn_risk > 1 OR churn_risk IS NULL").count() == 0
+
+
+def test_model_is_fitted_on_stored_rows(spark, monkeypatch):
+    fit, read = M.fit_churn_model, []
+    monkeypatch.setattr(M, "fit_churn_model", lambda train, cfg: read.extend(train.inputFiles()) or fit(train, cfg))
+    M.churn_risk_scores(load_sources(spark, sf_dir("sf0.01")), jobs.config())
+    assert read and all("churn-training" in path for path in read)

@@ -25,11 +25,18 @@ from pyspark.sql import functions as F
 from visitwise.config import ReportConfig, months_before
 from visitwise.functions import expressions as E
 from visitwise.plans.profile import CHURN_12, patient_profile
-from visitwise.sources.tables import Sources
+from visitwise.sources.tables import Sources, new_run_dir, publish_table
 
 NUMERIC = ("total_visits", "months_since_visit", "age_order", "count_missing", "booked", "future_booking", "trainee", "new")
 
 
+#: Columns of the profile that features are made from, besides the visit counts.
+FEATURE_SOURCES = (
+    "mrn", "total_visits", "most_recent_visit", "age_bucket_order", "next_scheduled_appt", "is_resident", "new_patient",
+    "ucop_pcp_population", "pcp_population", "most_recent_financial_class",
+)
+
+
 def patient_features(profile: DataFrame, cfg: ReportConfig) -> DataFrame:
     """One row per patient: visit-history features of the profile at ``cfg``'s instant."""
     now = E.reference_time(cfg)
@@ -52,13 +59,14 @@ def patient_features(profile: DataFrame, cfg: ReportConfig) -> DataFrame:
     return base.distinct()
 
 
-def training_set(src: Sources, cfg: ReportConfig, horizon_months: int = 12) -> DataFrame:
-    """Features a year before ``cfg``'s instant, labelled with churn by that instant."""
+def training_set(src: Sources, cfg: ReportConfig, horizon_months: int = 12, profile: DataFrame | None = None) -> DataFrame:
+    """Features a year before ``cfg``'s instant, labelled with churn by that instant, which ``profile`` gives if it is at hand."""
     cfg = cfg.resolved()
     then = replace(cfg, as_of=months_before(cfg.instant, horizon_months))
     seen = src.with_appointment(src.appointment.where(F.col("loaded_at") <= E.reference_time(then)))
     past = patient_features(patient_profile(seen, then), then)
-    current = patient_profile(src, cfg).select("mrn", F.col(f"`{CHURN_12}`").alias("__churn")).distinct()
+    profile = patient_profile(src, cfg) if profile is None else profile
+    current = profile.select("mrn", F.col(f"`{CHURN_12}`").alias("__churn")).distinct()
     labelled = past.join(current, "mrn", "left")
     label = F.when(F.col("__churn").isNull() | (F.col("__churn") == "TRUE"), 1.0).otherwise(0.0)
     return labelled.withColumn("label", label).drop("__churn")
@@ -94,10 +102,18 @@ def holdout_auc(src: Sources, cfg: ReportConfig, percent: int = 20) -> float:
 
 
 def churn_risk_scores(src: Sources, cfg: ReportConfig) -> DataFrame:
-    """Today's patients with their estimated probability of churning within 12 months."""
+    """Today's patients with their estimated probability of churning within 12 months.
+
+    The profile and the training set are stored: fitting reads its rows many
+    times, and each time would otherwise gather and broadcast the lookups again.
+    """
     cfg = cfg.resolved()
-    model = fit_churn_model(training_set(src, cfg), cfg)
-    profile = patient_profile(src, cfg)
+    spark = src.appointment.sparkSession
+    counts = [f"{p}_visit_count" for p, _ in cfg.specialties]
+    profile = patient_profile(src, cfg).select(*FEATURE_SOURCES, *counts, F.col(f"`{CHURN_12}`")).distinct()
+    profile = publish_table(profile, new_run_dir(spark, "churn-profile"))
+    train = publish_table(training_set(src, cfg, profile=profile), new_run_dir(spark, "churn-training"))
+    model = fit_churn_model(train, cfg)
     current = patient_features(profile, cfg)
     flags = profile.select("mrn", F.col(f"`{CHURN_12}`").alias(CHURN_12)).distinct()
     scored = model.transform(current).select(
